@@ -88,7 +88,7 @@ def invoice_entries(lines: DataFrame) -> DataFrame:
 def order_amounts(lines: DataFrame) -> DataFrame:
     """Per order: currency, date, ex-tax total and tax computed per rate on summed bases."""
     dl = distinct_order_lines(lines)
-    headers = dl.groupBy("order_id").agg(F.first("currency").alias("currency"), F.first("order_date").alias("order_date"))
+    headers = dl.groupBy("order_id").agg(F.max("currency").alias("currency"), F.max("order_date").alias("order_date"))
     per_rate = dl.filter(F.col("line_type") == "normal").groupBy("order_id", "tax_rate").agg(F.sum(line_ex_tax()).alias("base"))
     sums = per_rate.groupBy("order_id").agg(
         F.sum("base").alias("ex_tax"), F.sum(F.round(F.col("tax_rate") * F.col("base"), 2)).alias("tax")
@@ -121,20 +121,20 @@ def tax_breakdown(lines: DataFrame) -> DataFrame:
 
 def spread_discount(lines: DataFrame) -> DataFrame:
     """Header discount spread over normal lines by amount; the last line takes the rounding difference."""
-    nl = normal_lines(lines).filter(F.col("header_discount_type").isin("percent", "fixed")).withColumn("a", line_ex_tax())
+    nl = normal_lines(lines).filter(F.col("header_discount_type").isin("percent", "fixed")).withColumn("line_amt", line_ex_tax())
     per_order = Window.partitionBy("order_id")
-    nl = nl.withColumn("A", F.sum("a").over(per_order)).withColumn("last_seq", F.max("sequence").over(per_order))
-    nl = nl.filter(F.col("A") != 0)
-    D = F.when(
-        F.col("header_discount_type") == "percent", F.round(F.col("A") * F.col("header_discount") / F.lit(100), 2)
-    ).otherwise(F.least(F.col("header_discount"), F.col("A")))
-    nl = nl.withColumn("D", D).withColumn("d_share", F.round(F.col("D") * F.col("a") / F.col("A"), 2))
-    others = F.sum(F.when(F.col("sequence") != F.col("last_seq"), F.col("d_share")).otherwise(0)).over(per_order)
-    d = F.when(F.col("sequence") == F.col("last_seq"), F.col("D") - others).otherwise(F.col("d_share"))
-    nl = nl.withColumn("d", d)
+    nl = nl.withColumn("order_amt", F.sum("line_amt").over(per_order)).withColumn("last_seq", F.max("sequence").over(per_order))
+    nl = nl.filter(F.col("order_amt") != 0)
+    total = F.when(
+        F.col("header_discount_type") == "percent", F.round(F.col("order_amt") * F.col("header_discount") / F.lit(100), 2)
+    ).otherwise(F.least(F.col("header_discount"), F.col("order_amt")))
+    nl = nl.withColumn("order_disc", total).withColumn("share", F.round(F.col("order_disc") * F.col("line_amt") / F.col("order_amt"), 2))
+    others = F.sum(F.when(F.col("sequence") != F.col("last_seq"), F.col("share")).otherwise(0)).over(per_order)
+    disc = F.when(F.col("sequence") == F.col("last_seq"), F.col("order_disc") - others).otherwise(F.col("share"))
+    nl = nl.withColumn("line_disc", disc)
     return nl.select(
-        "order_id", "sequence", F.col("a").cast(MONEY).alias("amount"), F.col("d").cast(MONEY).alias("discount"),
-        (F.col("a") - F.col("d")).cast(MONEY).alias("new_amount"),
+        "order_id", "sequence", F.col("line_amt").cast(MONEY).alias("amount"), F.col("line_disc").cast(MONEY).alias("discount"),
+        (F.col("line_amt") - F.col("line_disc")).cast(MONEY).alias("new_amount"),
     )
 
 
