@@ -248,3 +248,48 @@ def fx_gain_loss(pairs: DataFrame, lines: DataFrame, company_currency: str = "EU
         F.when(F.col("gap") > 0, F.lit("666000")).otherwise(F.lit("766000")).alias("account"),
         F.abs(F.col("gap")).cast(MONEY).alias("amount"),
     )
+
+
+def letter_balanced_runs(items: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Consecutive open lines of a partner account whose signed open amounts sum to zero.
+
+    With prefix sums P (P_0 = 0) over the lines in (date, line_id) order, a
+    scan from base i matches rows i+1 .. L(i), where L(i) is the last index
+    with P = P_i, and the next base is L(i) + 1 either way.  The visited bases
+    are the path of 0 under that pointer; the path is found by pointer
+    doubling (a self-join per round on (key, index), which has no hot keys)
+    instead of walking each partner's lines in one task.
+    """
+    keys = MATCH_KEYS
+    base = items.filter(F.col("amount_remaining") != 0).select(*keys, "line_id", "date", "amount_remaining")
+    rows = keyed_running(base, keys, [F.col("date"), F.col("line_id")], {"P": "amount_remaining"}, row_number="r")
+    rows = cut_lineage(rows.select(*keys, "line_id", F.col("r").cast("long").alias("r"), F.col("P").cast("decimal(38,2)").alias("P")))
+    zero = rows.select(*keys).distinct().select(*keys, F.lit(0).cast("long").alias("r"), F.lit(0).cast("decimal(38,2)").alias("P"))
+    nodes = rows.select(*keys, "r", "P").unionByName(zero)
+    last = nodes.groupBy(*keys, "P").agg(F.max("r").alias("L"))
+    nodes = cut_lineage(nodes.join(last, [*keys, "P"]))
+    jump = nodes.select(*keys, F.col("r").alias("i"), (F.col("L") + 1).alias("j"))
+    visited = zero.select(*keys, F.col("r").alias("i"))
+    size = visited.count()
+    for _ in range(max_rounds):
+        step = visited.join(jump, [*keys, "i"]).select(*keys, F.col("j").alias("i"))
+        grown = cut_lineage(visited.unionByName(step).join(nodes.select(*keys, F.col("r").alias("i")), [*keys, "i"], "left_semi").distinct())
+        a, b = jump.alias("a"), jump.alias("b")
+        cond = F.col("a.j") == F.col("b.i")
+        for k in keys:
+            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+        jump = cut_lineage(a.join(b, cond).select(*[F.col(f"a.{k}") for k in keys], F.col("a.i").alias("i"), F.col("b.j").alias("j")))
+        new_size = grown.count()
+        visited = grown
+        if new_size == size:
+            break
+        size = new_size
+    starts = visited.join(nodes.select(*keys, F.col("r").alias("i"), "L"), [*keys, "i"]).filter(F.col("L") > F.col("i"))
+    starts = starts.select(*keys, (F.col("i") + 1).alias("r"), F.col("L").alias("run_end"))
+    tagged = rows.join(starts, [*keys, "r"], "left").withColumn("is_start", F.when(F.col("run_end").isNotNull(), 1).otherwise(0))
+    counted = keyed_running(tagged, keys, [F.col("r")], {"ord": "is_start"})
+    runs = counted.filter(F.col("is_start") == 1).select(
+        *keys, "ord", F.col("run_end").alias("_end"), F.col("line_id").alias("run_id")
+    )
+    labelled = counted.filter(F.col("ord") > 0).join(runs, [*keys, "ord"]).filter(F.col("r") <= F.col("_end"))
+    return labelled.select("line_id", "run_id", "company", "account", "partner_id")

@@ -166,6 +166,11 @@ def auto_lettering_batch(spark: SparkSession, d: str) -> DataFrame:
     return pairs
 
 
+def letter_balanced_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Runs of consecutive open lines per partner account that balance to zero."""
+    return receivables.letter_balanced_runs(_open_items(spark, d))
+
+
 def reconcile_groups(spark: SparkSession, d: str) -> DataFrame:
     """Reconciliation groups from FIFO allocations and automatic matches."""
     items = _open_items(spark, d)
