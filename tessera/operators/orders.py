@@ -340,3 +340,23 @@ def credit_exposure(ledger_lines: DataFrame, order_lines: DataFrame, partners: D
         (F.col("credit_limit").isNotNull() & (exposure > F.col("credit_limit"))).alias("over_limit"),
     )
     return out.filter((F.col("balance") != 0) | (F.col("uninvoiced") != 0) | (F.col("unposted") != 0))
+
+
+def early_payment_discount(terms: DataFrame, invoices: DataFrame, rate: str = "0.02", delay_days: int = 10) -> DataFrame:
+    """Spread each invoice's early-payment discount over its terms by share, with the discount deadline.
+
+    Invoice discount = round(total x rate, 2); each term but the last gets
+    round(discount x term amount / total, 2), the last the rest; deadline =
+    max(due date - delay, invoice date).
+    """
+    j = terms.join(invoices.select("order_id", "total", "invoice_date"), "order_id").filter(F.col("total") != 0)
+    w = Window.partitionBy("order_id")
+    disc = F.round(F.col("total") * F.lit(rate).cast("decimal(6,4)"), 2)
+    j = j.withColumn("inv_disc", disc).withColumn("last_seq", F.max("sequence").over(w))
+    j = j.withColumn("part", F.round(F.col("inv_disc") * F.col("amount") / F.col("total"), 2))
+    others = F.sum(F.when(F.col("sequence") != F.col("last_seq"), F.col("part")).otherwise(0)).over(w)
+    share = F.when(F.col("sequence") == F.col("last_seq"), F.col("inv_disc") - others).otherwise(F.col("part"))
+    return j.select(
+        "order_id", "sequence", "amount", "due_date", share.cast(MONEY).alias("discount"),
+        F.greatest(F.date_sub(F.col("due_date"), delay_days), F.col("invoice_date")).alias("discount_deadline"),
+    )
