@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.decimals import MONEY
+from tessera.operators.allocation import overlap_allocation
 from tessera.operators.ledger import POSTED, distinct_lines, with_accounts
 from tessera.operators.ranking import keyed_running
 from tessera.session import cut_lineage
@@ -125,47 +126,22 @@ def open_items(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def allocate_fifo(items: DataFrame) -> DataFrame:
     """Open credits applied to the oldest open debits per (company, account, partner).
 
-    Debits and credits are laid end to end by (date, line_id); a pair matches
-    for the length of the overlap of their cumulative intervals.  For each
-    debit, the overlapping credits are an index range found by two running
-    counts over merged streams, so pairs are produced by an equi-join on
-    (key, credit index) and never by comparing all lines of a partner.
+    Debits and credits are laid end to end by (date, line_id); each pair is
+    allocated the overlap of their cumulative intervals (see
+    ``operators.allocation``), found by equi-joins rather than by comparing
+    all lines of a partner.
     """
-    side = F.when(F.col("amount_remaining") > 0, F.lit("d")).otherwise(F.lit("c"))
-    sided = items.filter(F.col("amount_remaining") != 0).select(
-        *MATCH_KEYS, "line_id", "date", side.alias("side"), F.abs("amount_remaining").alias("amt")
+    base = items.filter(F.col("amount_remaining") != 0)
+    debits = base.filter(F.col("amount_remaining") > 0).select(
+        *MATCH_KEYS, F.col("line_id").alias("debit_line_id"), "date", F.abs("amount_remaining").alias("qty")
     )
-    cum = keyed_running(sided, MATCH_KEYS + ["side"], [F.col("date"), F.col("line_id")], {"cum_end": "amt"}, row_number="idx")
-    cum = cum.withColumn("cum_start", F.col("cum_end") - F.col("amt"))
-    debits = cum.filter(F.col("side") == "d")
-    credits = cum.filter(F.col("side") == "c")
-    # Stream "a": credits ending at or before a debit's start (credits first on ties).
-    # Stream "b": credits starting before a debit's end (debits first on ties).
-    events = (
-        credits.select(*MATCH_KEYS, F.lit("a").alias("stream"), F.col("cum_end").alias("pos"), F.lit(0).alias("tie"), F.lit(1).alias("w"), F.lit(None).cast("bigint").alias("dline"))
-        .unionByName(debits.select(*MATCH_KEYS, F.lit("a").alias("stream"), F.col("cum_start").alias("pos"), F.lit(1).alias("tie"), F.lit(0).alias("w"), F.col("line_id").alias("dline")))
-        .unionByName(credits.select(*MATCH_KEYS, F.lit("b").alias("stream"), F.col("cum_start").alias("pos"), F.lit(1).alias("tie"), F.lit(1).alias("w"), F.lit(None).cast("bigint").alias("dline")))
-        .unionByName(debits.select(*MATCH_KEYS, F.lit("b").alias("stream"), F.col("cum_end").alias("pos"), F.lit(0).alias("tie"), F.lit(0).alias("w"), F.col("line_id").alias("dline")))
+    credits = base.filter(F.col("amount_remaining") < 0).select(
+        *MATCH_KEYS, F.col("line_id").alias("credit_line_id"), "date", F.abs("amount_remaining").alias("qty")
     )
-    counted = keyed_running(events, MATCH_KEYS + ["stream"], [F.col("pos"), F.col("tie")], {"n": "w"}).filter(F.col("dline").isNotNull())
-    bounds = counted.groupBy("dline").agg(
-        F.max(F.when(F.col("stream") == "a", F.col("n"))).alias("ended"),
-        F.max(F.when(F.col("stream") == "b", F.col("n"))).alias("started"),
-    )
-    d = debits.join(bounds, debits["line_id"] == bounds["dline"]).filter(F.col("started") > F.col("ended"))
-    d = d.select(
-        *MATCH_KEYS, F.col("line_id").alias("debit_line_id"), F.col("cum_start").alias("ds"), F.col("cum_end").alias("de"),
-        F.explode(F.sequence(F.col("ended") + 1, F.col("started"))).alias("idx"),
-    )
-    c = credits.select(*[F.col(k).alias(f"c_{k}") for k in MATCH_KEYS], F.col("idx").alias("c_idx"), F.col("line_id").alias("credit_line_id"), F.col("cum_start").alias("cs"), F.col("cum_end").alias("ce"))
-    cond = (F.col("idx") == F.col("c_idx"))
-    for k in MATCH_KEYS:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"c_{k}"))
-    pairs = d.join(c, cond)
-    amount = F.least("de", "ce") - F.greatest("ds", "cs")
-    return pairs.filter(amount > 0).select(
-        "debit_line_id", "credit_line_id", "company", "account", "partner_id", amount.cast(MONEY).alias("amount")
+    pairs = overlap_allocation(
+        credits, debits, MATCH_KEYS, [F.col("date"), F.col("credit_line_id")], [F.col("date"), F.col("debit_line_id")], "credit_line_id", "debit_line_id"
     )
+    return pairs.select("debit_line_id", "credit_line_id", "company", "account", "partner_id", F.col("amount").cast(MONEY).alias("amount"))
 
 
 def auto_letter(items: DataFrame) -> DataFrame:
