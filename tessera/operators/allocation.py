@@ -30,17 +30,20 @@ def overlap_allocation(
     demand_order: Sequence[Column],
     supply_id: str,
     demand_id: str,
+    supply_desc: bool = False,
 ) -> DataFrame:
     """Pairs ``(demand_id, supply_id, *keys, amount)`` of FIFO allocation.
 
-    Both inputs carry ``keys``, their id column and a positive ``qty``.
+    Both inputs carry ``keys``, their id column and a positive ``qty``; the
+    order arguments are plain expressions, and ``supply_desc`` takes the
+    supply in descending order (last in, first out).
     """
     keys = list(keys)
     # one skew-safe pass gives both sides their cumulative ends (side is part of the key);
     # each side sorts on its own columns, which are null (constant) on the other side
     s_cols = [f"_s{i}" for i in range(len(supply_order))]
     d_cols = [f"_d{i}" for i in range(len(demand_order))]
-    ords = [F.col(c) for c in s_cols + d_cols]
+    ords = [F.col(c).desc() if supply_desc else F.col(c) for c in s_cols] + [F.col(c) for c in d_cols]
 
     def side(df: DataFrame, name: str, idc: str, order: Sequence[Column]) -> DataFrame:
         if name == "s":

@@ -335,3 +335,193 @@ def supplier_rating(moves: DataFrame) -> DataFrame:
         "partner_id", F.col("received").cast(QTY).alias("received"), rating.cast("decimal(10,2)").alias("rating"),
         (F.round(rating * 2, 0) / 2).cast("decimal(10,1)").alias("stars"),
     )
+
+
+def assign_lots(moves: DataFrame, method: str = "fifo", shelf_life_days: int = 365) -> DataFrame:
+    """Split realized outgoing lines across the lots received for their product, FIFO or LIFO by lot.
+
+    Lots are the quantities received per (product, lot); a lot expires
+    ``shelf_life_days`` after its first receipt.  The split is the interval
+    overlap of lot quantities (in lot order) and outgoing quantities (by date,
+    line); any part without a lot left is returned with a null lot.
+    """
+    from tessera.operators.allocation import overlap_allocation
+
+    dm = distinct_moves(moves).filter(F.col("status") == "realized")
+    lots = dm.filter(receipt() & F.col("lot").isNotNull()).groupBy("product", "lot").agg(
+        F.sum("qty").alias("qty"), F.min("date").alias("received")
+    )
+    out = dm.filter(issue()).select("product", "line_id", "date", "qty")
+    pairs = overlap_allocation(lots, out, ["product"], [F.col("lot")], [F.col("date"), F.col("line_id")], "lot", "line_id", supply_desc=method != "fifo")
+    with_info = pairs.join(lots.select("product", "lot", "received"), ["product", "lot"]).join(out.select("line_id", "date"), "line_id")
+    split = with_info.select(
+        "line_id", "product", "lot", F.col("amount").cast(QTY).alias("qty"),
+        (F.col("date") > F.date_add(F.col("received"), shelf_life_days)).alias("expired"),
+    )
+    taken = pairs.groupBy("line_id").agg(F.sum("amount").alias("taken"))
+    rest = out.join(taken, "line_id", "left").withColumn("left", F.col("qty") - F.coalesce(F.col("taken"), F.lit(0)))
+    rest = rest.filter(F.col("left") > 0).select(
+        "line_id", "product", F.lit(None).cast("string").alias("lot"), F.col("left").cast(QTY).alias("qty"), F.lit(None).cast("boolean").alias("expired")
+    )
+    return split.unionByName(rest)
+
+
+def lot_links(moves: DataFrame) -> DataFrame:
+    """Parent -> child lot edges: lots consumed by a production move and lots it produced."""
+    dm = distinct_moves(moves).filter((F.col("status") == "realized") & F.col("lot").isNotNull())
+    used = dm.filter(F.col("to_location") == "PRODUCTION").select("move_id", F.col("lot").alias("parent"))
+    made = dm.filter(F.col("from_location") == "PRODUCTION").select("move_id", F.col("lot").alias("child"))
+    return used.join(made, "move_id").select("parent", "child").filter(F.col("parent") != F.col("child")).distinct()
+
+
+def trace_lots(links: DataFrame) -> DataFrame:
+    """Root ancestor lots of every lot that has parents (a lot may have several parents).
+
+    One recursive query walks the parent edges, carrying the path so a cycle
+    stops; the roots are the ancestors reached that have no parent.
+    """
+    import uuid
+
+    spark = links.sparkSession
+    view = f"_lot_links_{uuid.uuid4().hex}"
+    links.createOrReplaceTempView(view)
+    anc = spark.sql(
+        f"""
+        WITH RECURSIVE up(lot, ancestor, path) AS (
+          SELECT child, parent, array(child, parent) FROM {view}
+          UNION ALL
+          SELECT u.lot, l.parent, concat(u.path, array(l.parent))
+          FROM up u JOIN {view} l ON l.child = u.ancestor
+          WHERE NOT array_contains(u.path, l.parent)
+        )
+        SELECT DISTINCT lot, ancestor FROM up
+        """
+    )
+    has_parent = links.select(F.col("child").alias("ancestor")).distinct()
+    return anc.join(has_parent, "ancestor", "left_anti").select("lot", F.col("ancestor").alias("root_lot"))
+
+
+def _mrp_fold(as_of: str):
+    """Per-product planning fold, built as a closure so it ships to Python workers by value."""
+
+    def plan(pdf):
+        import datetime as dt
+        import math
+        from decimal import Decimal
+
+        import pandas as pd
+
+        start = dt.date.fromisoformat(as_of)
+        pdf = pdf.sort_values(["date", "kind", "ref"], kind="mergesort")
+        first = pdf.iloc[0]
+        stock = Decimal(first["start"])
+        min_q, reorder, sup_min = Decimal(first["min_qty"]), Decimal(first["reorder_qty"]), Decimal(first["supplier_min_qty"])
+        multiple, lead = Decimal(first["purchase_multiple"]), int(first["lead_time_days"])
+        out = []
+
+        def propose(need):
+            nonlocal stock
+            if stock >= min_q:
+                return
+            q = max(min_q - stock, reorder, sup_min)
+            if multiple > 0:
+                q = Decimal(math.ceil(q / multiple)) * multiple
+            if q <= 0:
+                return
+            order_date = max(need - dt.timedelta(days=lead), start)
+            stock += q
+            out.append((first["product"], need, order_date, q, stock))
+
+        propose(start)
+        for d, change in zip(pdf["date"], pdf["change"]):
+            if change is None:
+                continue
+            stock += Decimal(change)
+            propose(max(d, start))
+        return pd.DataFrame(out, columns=["product", "need_date", "order_date", "qty", "projected_after"])
+
+    return plan
+
+
+def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
+    """Purchase proposals whenever projected stock falls below the product's minimum.
+
+    Projection = current stock + planned receipts - planned deliveries + open
+    purchase quantities - open sale quantities, in date order (past-dated
+    events count at ``as_of``).  A proposal covers max(shortfall, reorder
+    quantity, supplier minimum), rounded up to the purchase multiple, ordered
+    lead time before it is needed but not before ``as_of``; projection
+    continues with it, so later shortfalls get their own proposals.  Each
+    product folds its own events in ``applyInPandas``.
+    """
+    a = F.lit(as_of).cast("date")
+    start = product_stock(moves, as_of).select("product", F.col("real").alias("start"))
+    dm = distinct_moves(moves).filter((F.col("status") == "planned") & (receipt() | issue()))
+    planned = dm.select("product", F.greatest("date", a).alias("date"), F.when(receipt(), 0).otherwise(1).alias("kind"),
+                        F.col("line_id").cast("string").alias("ref"), F.when(receipt(), F.col("qty")).otherwise(-F.col("qty")).alias("change"))
+    ol = order_lines.dropDuplicates(["order_id", "sequence"]).filter((F.col("status") == "confirmed") & (F.col("line_type") == "normal"))
+    open_q = F.col("qty") - F.coalesce(F.col("delivered_qty"), F.lit(0))
+    orders = ol.filter(open_q > 0).select(
+        "product", F.greatest("order_date", a).alias("date"), F.when(F.col("order_kind") == "purchase", 0).otherwise(1).alias("kind"),
+        F.concat_ws("-", "order_id", "sequence").alias("ref"), F.when(F.col("order_kind") == "purchase", open_q).otherwise(-open_q).alias("change"),
+    )
+    events = planned.unionByName(orders)
+    rules = products.filter(F.col("product_type") == "storable").select(
+        "product", "min_qty", "reorder_qty", "supplier_min_qty", "purchase_multiple", "lead_time_days"
+    )
+    seeds = rules.select("product", a.alias("date"), F.lit(-1).alias("kind"), F.lit("").alias("ref"), F.lit(None).cast("decimal(21,4)").alias("change"))
+    j = events.unionByName(seeds).join(rules, "product").join(start, "product", "left").withColumn("start", F.coalesce(F.col("start"), F.lit(0)))
+    schema = "product string, need_date date, order_date date, qty decimal(20,4), projected_after decimal(20,4)"
+    return j.groupBy("product").applyInPandas(_mrp_fold(as_of), schema)
+
+
+# Member states of the European Union (ISO-2), for intra-area trade declarations.
+EU_COUNTRIES = [
+    "AT", "BE", "BG", "CY", "CZ", "DE", "DK", "EE", "ES", "FI", "FR", "GR", "HR", "HU",
+    "IE", "IT", "LT", "LU", "LV", "MT", "NL", "PL", "PT", "RO", "SE", "SI", "SK",
+]
+
+
+def trade_declaration(moves: DataFrame, partners: DataFrame, products: DataFrame, home: str = "FR") -> DataFrame:
+    """Monthly intra-EU arrivals (regime 11) and dispatches (regime 21) per customs code and country.
+
+    The product category stands for the customs code; value is rounded to
+    whole euros and mass (for products counted in kg) rounded up.
+    """
+    dm = distinct_moves(moves).filter((F.col("status") == "realized") & F.col("partner_id").isNotNull())
+    country = partners.select("partner_id", F.upper(F.trim("country")).alias("country"))
+    j = dm.join(country, "partner_id").filter(F.col("country").isin([c for c in EU_COUNTRIES if c != home]))
+    flow = F.when((F.col("from_location") == "SUPPLIERS") & is_internal("to_location"), F.lit("arrival")).when(
+        is_internal("from_location") & (F.col("to_location") == "CUSTOMERS"), F.lit("dispatch")
+    )
+    j = j.withColumn("flow", flow).filter(F.col("flow").isNotNull())
+    j = j.join(F.broadcast(products.select("product", F.col("category").alias("customs_code"), F.col("unit").alias("product_unit"))), "product", "left")
+    agg = j.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "flow", "customs_code", "country").agg(
+        F.sum(F.col("qty") * F.col("unit_price")).alias("value"),
+        F.sum(F.when(F.col("product_unit") == "kg", F.col("qty"))).alias("mass"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return agg.select(
+        "month", "flow", "customs_code", "country", F.round("value", 0).cast("decimal(20,0)").alias("value"),
+        F.ceil("mass").cast("bigint").alias("mass"), F.when(F.col("flow") == "arrival", F.lit("11")).otherwise(F.lit("21")).alias("regime"), "lines",
+    )
+
+
+def inventory_variance(counts: DataFrame, moves: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
+    """Counted against book stock per product and location, the gap's value and the adjustment it implies.
+
+    ``counts``: ``product, location, counted`` (null = not counted, gap 0).
+    Values use the product cost price.
+    """
+    a = F.lit(as_of).cast("date")
+    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (F.col("date") <= a))
+    book = location_deltas(dm).groupBy("product", "location").agg(F.sum("delta").alias("book"))
+    j = counts.join(book, ["product", "location"], "full").join(F.broadcast(products.select("product", "cost_price")), "product", "left")
+    bk = F.coalesce(F.col("book"), F.lit(0))
+    gap = F.when(F.col("counted").isNull(), F.lit(0)).otherwise(F.col("counted") - bk)
+    price = F.coalesce(F.col("cost_price"), F.lit(0))
+    return j.select(
+        "product", "location", bk.cast(QTY).alias("book_qty"), F.col("counted").cast(QTY).alias("counted_qty"), gap.cast(QTY).alias("gap"),
+        F.round(gap * price, 2).cast(MONEY).alias("gap_value"), F.round(F.coalesce(F.col("counted"), F.lit(0)) * price, 2).cast(MONEY).alias("counted_value"),
+        F.when(gap > 0, F.lit("in")).when(gap < 0, F.lit("out")).alias("adjustment"),
+    )

@@ -72,6 +72,26 @@ def supplier_rating(spark: SparkSession, d: str) -> DataFrame:
     return S.supplier_rating(_mv(spark, d))
 
 
+def assign_lots(spark: SparkSession, d: str) -> DataFrame:
+    """Outgoing lines split over lots first in first out, with expired lots flagged."""
+    return S.assign_lots(_mv(spark, d), "fifo")
+
+
+def trace_lots(spark: SparkSession, d: str) -> DataFrame:
+    """Root ancestor lots through production links."""
+    return S.trace_lots(S.lot_links(_mv(spark, d)))
+
+
+def mrp_run(spark: SparkSession, d: str) -> DataFrame:
+    """Material planning proposals from 2024-12-31."""
+    return S.mrp_run(_mv(spark, d), load(spark, d, "order_lines"), load(spark, d, "products"), "2024-12-31")
+
+
+def trade_declaration(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly intra-EU goods declaration."""
+    return S.trade_declaration(_mv(spark, d), load(spark, d, "partners"), load(spark, d, "products"))
+
+
 # DuckDB statements of the same results.
 
 _DM = "(SELECT DISTINCT ON (line_id) * FROM stock_moves)"
