@@ -360,3 +360,34 @@ def early_payment_discount(terms: DataFrame, invoices: DataFrame, rate: str = "0
         "order_id", "sequence", "amount", "due_date", share.cast(MONEY).alias("discount"),
         F.greatest(F.date_sub(F.col("due_date"), delay_days), F.col("invoice_date")).alias("discount_deadline"),
     )
+
+
+def merge_documents(lines: DataFrame, statuses: Sequence[str] = ("draft",), kind: str = "sale") -> DataFrame:
+    """Groups of open orders that agree on partner, currency and company, as merge proposals.
+
+    Per group: the surviving order (smallest id), all order ids and joined
+    references, and the header fields whose values differ (payment condition,
+    header discount), which block the merge.
+    """
+    dl = distinct_order_lines(lines).filter((F.col("order_kind") == kind) & F.col("status").isin(list(statuses)))
+    headers = dl.groupBy("order_id").agg(
+        F.max("partner_id").alias("partner_id"), F.max("currency").alias("currency"), F.max("company").alias("company"),
+        F.max("order_number").alias("order_number"), F.max("payment_condition").alias("payment_condition"),
+        F.max(F.concat_ws(":", F.coalesce("header_discount_type", F.lit("")), F.coalesce(F.col("header_discount").cast("string"), F.lit("")))).alias("discount"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    groups = headers.groupBy("partner_id", "currency", "company").agg(
+        F.min("order_id").alias("merged_order_id"),
+        F.array_sort(F.collect_list("order_id")).alias("order_ids"),
+        F.array_join(F.array_sort(F.collect_list("order_number")), ", ").alias("references"),
+        F.sum("lines").alias("line_count"),
+        F.count_distinct(F.coalesce("payment_condition", F.lit(""))).alias("_pc"),
+        F.count_distinct("discount").alias("_hd"),
+    ).filter(F.size("order_ids") >= 2)
+    conflicts = F.filter(
+        F.array(F.when(F.col("_pc") > 1, F.lit("payment_condition")), F.when(F.col("_hd") > 1, F.lit("header_discount"))), lambda c: c.isNotNull()
+    )
+    return groups.select(
+        "partner_id", "currency", "company", "merged_order_id", "order_ids", "references", "line_count",
+        conflicts.alias("conflicts"), (F.size(conflicts) == 0).alias("mergeable"),
+    )
