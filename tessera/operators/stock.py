@@ -510,11 +510,14 @@ def trade_declaration(moves: DataFrame, partners: DataFrame, products: DataFrame
 def inventory_variance(counts: DataFrame, moves: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
     """Counted against book stock per product and location, the gap's value and the adjustment it implies.
 
-    ``counts``: ``product, location, counted`` (null = not counted, gap 0).
-    Values use the product cost price.
+    The book holds the realized moves dated by ``as_of`` that were recorded
+    (``created_at``) by the end of that day; moves entered later show up as
+    gaps.  ``counts``: ``product, location, counted`` (null = not counted,
+    gap 0).  Values use the product cost price.
     """
     a = F.lit(as_of).cast("date")
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (F.col("date") <= a))
+    recorded_by = F.date_add(a, 1).cast("timestamp_ntz")
+    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (F.col("date") <= a) & (F.col("created_at") < recorded_by))
     book = location_deltas(dm).groupBy("product", "location").agg(F.sum("delta").alias("book"))
     j = counts.join(book, ["product", "location"], "full").join(F.broadcast(products.select("product", "cost_price")), "product", "left")
     bk = F.coalesce(F.col("book"), F.lit(0))
