@@ -144,7 +144,11 @@ def stock_availability(moves: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 
 def _average_fold():
-    """The per-segment fold, built as a closure so it ships to Python workers by value."""
+    """Moving-average fold over many (product, segment) units at once, as a closure shipped by value.
+
+    Rows arrive grouped by a hash bucket; each unit restarts from its own
+    start quantity with a zero average and folds its rows in (date, line) order.
+    """
 
     def fold(pdf):
         from decimal import ROUND_HALF_UP, Decimal
@@ -152,11 +156,12 @@ def _average_fold():
         import pandas as pd
 
         step = Decimal(1).scaleb(-4)
-        pdf = pdf.sort_values(["date", "line_id"], kind="mergesort")
-        q = Decimal(pdf["q_start"].iloc[0]) if len(pdf) else Decimal(0)
-        avg = Decimal(0)
+        pdf = pdf.sort_values(["product", "segment", "date", "line_id"], kind="mergesort")
         out_q, out_a = [], []
-        for is_rec, qty, price in zip(pdf["is_receipt"], pdf["qty"], pdf["unit_price"]):
+        unit, q, avg = None, Decimal(0), Decimal(0)
+        for prod, seg, start, is_rec, qty, price in zip(pdf["product"], pdf["segment"], pdf["q_start"], pdf["is_receipt"], pdf["qty"], pdf["unit_price"]):
+            if (prod, seg) != unit:
+                unit, q, avg = (prod, seg), Decimal(start), Decimal(0)
             qty = Decimal(qty)
             if is_rec:
                 new_q = q + qty
@@ -168,7 +173,7 @@ def _average_fold():
             out_q.append(q)
             out_a.append(avg)
         return pd.DataFrame(
-            {"product": pdf["product"], "line_id": pdf["line_id"], "date": pdf["date"], "qty_after": out_q, "avg_after": out_a}
+            {"product": pdf["product"].values, "line_id": pdf["line_id"].values, "date": pdf["date"].values, "qty_after": out_q, "avg_after": out_a}
         )
 
     return fold
@@ -181,7 +186,8 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
     into empty stock resets the average (it no longer depends on earlier
     rows), so the history is cut into segments at those points with the
     skew-safe running sum, and each (product, segment) folds independently in
-    ``applyInPandas``.
+    ``applyInPandas``; units are grouped into hash buckets so one Python call
+    handles many of them.
     """
     dm = distinct_moves(moves).filter((F.col("status") == "realized") & (receipt() | issue()))
     base = dm.select(
@@ -195,9 +201,10 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
     seg = keyed_running(q.withColumn("reset", reset), ["product"], order, {"segment": "reset"})
     seg = seg.withColumn("q_start", F.first("q_before").over(Window.partitionBy("product", "segment").orderBy(*order)))
     schema = "product string, line_id bigint, date date, qty_after decimal(20,4), avg_after decimal(20,4)"
-    return seg.select("product", "segment", "line_id", "date", "qty", "unit_price", "is_receipt", "q_start").groupBy(
-        "product", "segment"
-    ).applyInPandas(_average_fold(), schema)
+    buckets = 4 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    units = seg.select("product", "segment", "line_id", "date", "qty", "unit_price", "is_receipt", "q_start")
+    units = units.withColumn("_bucket", F.abs(F.xxhash64("product", "segment")) % buckets)
+    return units.groupBy("_bucket").applyInPandas(_average_fold(), schema)
 
 
 def weighted_average_price(moves: DataFrame) -> DataFrame:
@@ -402,7 +409,7 @@ def trace_lots(links: DataFrame) -> DataFrame:
 
 
 def _mrp_fold(as_of: str):
-    """Per-product planning fold, built as a closure so it ships to Python workers by value."""
+    """Planning fold over the products of one hash bucket, as a closure shipped by value."""
 
     def plan(pdf):
         import datetime as dt
@@ -412,32 +419,31 @@ def _mrp_fold(as_of: str):
         import pandas as pd
 
         start = dt.date.fromisoformat(as_of)
-        pdf = pdf.sort_values(["date", "kind", "ref"], kind="mergesort")
-        first = pdf.iloc[0]
-        stock = Decimal(first["start"])
-        min_q, reorder, sup_min = Decimal(first["min_qty"]), Decimal(first["reorder_qty"]), Decimal(first["supplier_min_qty"])
-        multiple, lead = Decimal(first["purchase_multiple"]), int(first["lead_time_days"])
         out = []
-
-        def propose(need):
-            nonlocal stock
-            if stock >= min_q:
-                return
-            q = max(min_q - stock, reorder, sup_min)
-            if multiple > 0:
-                q = Decimal(math.ceil(q / multiple)) * multiple
-            if q <= 0:
-                return
-            order_date = max(need - dt.timedelta(days=lead), start)
-            stock += q
-            out.append((first["product"], need, order_date, q, stock))
-
-        propose(start)
-        for d, change in zip(pdf["date"], pdf["change"]):
-            if change is None:
-                continue
-            stock += Decimal(change)
-            propose(max(d, start))
+        for _, g in pdf.sort_values(["product", "date", "kind", "ref"], kind="mergesort").groupby("product", sort=False):
+            first = g.iloc[0]
+            stock = Decimal(first["start"])
+            min_q, reorder, sup_min = Decimal(first["min_qty"]), Decimal(first["reorder_qty"]), Decimal(first["supplier_min_qty"])
+            multiple, lead = Decimal(first["purchase_multiple"]), int(first["lead_time_days"])
+
+            def propose(need, stock):
+                if stock >= min_q:
+                    return stock
+                q = max(min_q - stock, reorder, sup_min)
+                if multiple > 0:
+                    q = Decimal(math.ceil(q / multiple)) * multiple
+                if q <= 0:
+                    return stock
+                stock += q
+                out.append((first["product"], need, max(need - dt.timedelta(days=lead), start), q, stock))
+                return stock
+
+            stock = propose(start, stock)
+            for d, change in zip(g["date"], g["change"]):
+                if change is None or pd.isna(change):
+                    continue
+                stock += Decimal(change)
+                stock = propose(max(d, start), stock)
         return pd.DataFrame(out, columns=["product", "need_date", "order_date", "qty", "projected_after"])
 
     return plan
@@ -452,7 +458,7 @@ def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of
     quantity, supplier minimum), rounded up to the purchase multiple, ordered
     lead time before it is needed but not before ``as_of``; projection
     continues with it, so later shortfalls get their own proposals.  Each
-    product folds its own events in ``applyInPandas``.
+    product folds its own events in ``applyInPandas``, many products per call.
     """
     a = F.lit(as_of).cast("date")
     start = product_stock(moves, as_of).select("product", F.col("real").alias("start"))
@@ -472,7 +478,9 @@ def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of
     seeds = rules.select("product", a.alias("date"), F.lit(-1).alias("kind"), F.lit("").alias("ref"), F.lit(None).cast("decimal(21,4)").alias("change"))
     j = events.unionByName(seeds).join(rules, "product").join(start, "product", "left").withColumn("start", F.coalesce(F.col("start"), F.lit(0)))
     schema = "product string, need_date date, order_date date, qty decimal(20,4), projected_after decimal(20,4)"
-    return j.groupBy("product").applyInPandas(_mrp_fold(as_of), schema)
+    buckets = 4 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    j = j.withColumn("_bucket", F.abs(F.xxhash64("product")) % buckets)
+    return j.groupBy("_bucket").applyInPandas(_mrp_fold(as_of), schema)
 
 
 # Member states of the European Union (ISO-2), for intra-area trade declarations.

@@ -76,3 +76,22 @@ def test_generated_moves_balance(spark):
     inputs = spark.createDataFrame([("E1", "C", dt.date(2024, 1, 31), Decimal("1000.01"))], "entry_id string, company string, date date, amount decimal(20,2)")
     rows = RP.generate_moves(inputs, [("641000", "debit", 100.0), ("421000", "credit", 78.0), ("431000", "credit", 22.0)]).collect()
     assert sum(r["debit"] for r in rows) == sum(r["credit"] for r in rows) == Decimal("1000.01")
+
+
+def test_mrp_rounds_to_multiples_and_repeats(spark):
+    from tessera.operators import stock as S
+
+    moves = spark.createDataFrame(
+        [(1, 1, None, "P", "WH1/STOCK", "CUSTOMERS", dt.date(2025, 1, 10), "planned", Decimal(7), Decimal(1))],
+        "line_id bigint, move_id bigint, order_id bigint, product string, from_location string, to_location string, date date, status string, qty decimal(20,4), unit_price decimal(20,4)",
+    )
+    orders = spark.createDataFrame(
+        [], "order_id bigint, sequence int, order_kind string, status string, line_type string, product string, order_date date, qty decimal(20,4), delivered_qty decimal(20,4)"
+    )
+    products = spark.createDataFrame(
+        [("P", "storable", Decimal(10), Decimal(5), Decimal(0), Decimal(4), 3)],
+        "product string, product_type string, min_qty decimal(20,4), reorder_qty decimal(20,4), supplier_min_qty decimal(20,4), purchase_multiple decimal(20,4), lead_time_days int",
+    )
+    got = sorted((r["need_date"], r["order_date"], r["qty"]) for r in S.mrp_run(moves, orders, products, "2025-01-01").collect())
+    # empty stock needs 10 -> 12 (multiple of 4); after the delivery of 7, stock 5 needs max(5, 5) -> 8
+    assert got == [(dt.date(2025, 1, 1), dt.date(2025, 1, 1), Decimal("12.0000")), (dt.date(2025, 1, 10), dt.date(2025, 1, 7), Decimal("8.0000"))]
