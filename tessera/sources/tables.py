@@ -60,3 +60,16 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
         .schema(string_schema(columns))
         .csv(path)
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when ``df`` has fewer partitions than the session runs in parallel.
+
+    CPU-heavy per-row work (chunking, parsing text) over a table stored in a
+    few large files would otherwise run in a handful of tasks; a table that is
+    already split widely is left as it is, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    want = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    have = df.rdd.getNumPartitions()
+    return df.repartition(want) if have < want else df
