@@ -61,8 +61,11 @@ def refresh_batch(base_dir: str):
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_file").parquet(dataset)
         stored = spark.read.parquet(dataset)
         customer_features(stage_customers(stored)).write.mode("overwrite").parquet(curated)
-        segment_mart(stored).write.mode("overwrite").parquet(mart)
-        n = spark.read.parquet(dataset).count()
+        # the mart is built from the curated table just written, not by staging the upload again
+        spark.read.parquet(curated).groupBy("customer_segment_bucket").agg(F.count(F.lit(1)).alias("customer_count")).write.mode(
+            "overwrite"
+        ).parquet(mart)
+        n = stored.count()
         spark.createDataFrame(
             [("customer_profile", n, latest, "Completed", epoch_id)],
             "table_name string, row_count bigint, uploaded_at timestamp_ntz, sync_status string, batch_id bigint",
