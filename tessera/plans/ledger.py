@@ -401,3 +401,14 @@ WHERE NOT coalesce(a.valid_to < a.valid_from, false) AND EXISTS (
   SELECT 1 FROM r b WHERE b.f = a.f AND b.t = a.t AND b.rid <> a.rid AND NOT coalesce(b.valid_to < b.valid_from, false)
     AND a.valid_from <= coalesce(b.valid_to, DATE '9999-12-31') AND b.valid_from <= coalesce(a.valid_to, DATE '9999-12-31'))
 """
+
+AUTO_LETTERING_BATCH_SQL = """
+WITH l AS (SELECT l.*, trim(origin) AS o FROM (SELECT DISTINCT ON (line_id) * FROM ledger_lines) l JOIN accounts a USING (account)
+           WHERE l.status IN ('accounted', 'daybook') AND a.reconcilable AND l.amount_remaining <> 0 AND l.partner_id IS NOT NULL
+             AND l.origin IS NOT NULL AND trim(l.origin) <> ''),
+k AS (SELECT *, abs(amount_remaining) AS amt, amount_remaining > 0 AS is_d,
+             row_number() OVER (PARTITION BY company, account, partner_id, o, abs(amount_remaining), amount_remaining > 0 ORDER BY date, line_id) AS k FROM l)
+SELECT d.line_id AS debit_line_id, c.line_id AS credit_line_id, d.company, d.account, d.partner_id, d.o AS origin, d.amt AS amount
+FROM k d JOIN k c ON d.is_d AND NOT c.is_d AND d.company = c.company AND d.account = c.account AND d.partner_id = c.partner_id
+  AND d.o = c.o AND d.amt = c.amt AND d.k = c.k
+"""

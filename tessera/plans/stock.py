@@ -155,3 +155,48 @@ SELECT e.product, line_id, date, change,
        coalesce(s.start, 0) + sum(change) OVER (PARTITION BY e.product ORDER BY date, kind, line_id ROWS UNBOUNDED PRECEDING) AS projected
 FROM e LEFT JOIN s USING (product)
 """
+
+_DELTAS = f"""(SELECT product, to_location AS location, qty AS delta, status, date FROM {_DM} WHERE to_location NOT IN {_V}
+              UNION ALL SELECT product, from_location, -qty, status, date FROM {_DM} WHERE from_location NOT IN {_V})"""
+
+STOCK_AVAILABILITY_SQL = f"""
+WITH s AS (SELECT product, sum(CASE WHEN status = 'realized' THEN delta ELSE 0 END) AS r, sum(delta) AS f FROM (SELECT product, to_location AS location, qty AS delta, status, date FROM {_DM} WHERE to_location NOT IN {_V}
+              UNION ALL SELECT product, from_location, -qty, status, date FROM {_DM} WHERE from_location NOT IN {_V}) WHERE status IN ('realized', 'planned') GROUP BY 1),
+res AS (SELECT product, sum(qty) AS q FROM {_DM} WHERE status = 'planned' AND from_location NOT IN {_V} AND to_location = 'CUSTOMERS' GROUP BY 1),
+o AS (SELECT product, sum(CASE WHEN order_kind = 'sale' THEN qty - coalesce(delivered_qty, 0) ELSE 0 END) AS us,
+             sum(CASE WHEN order_kind = 'purchase' THEN qty - coalesce(delivered_qty, 0) ELSE 0 END) AS up
+      FROM (SELECT DISTINCT ON (order_id, sequence) * FROM order_lines) WHERE status = 'confirmed' AND line_type = 'normal' AND qty - coalesce(delivered_qty, 0) > 0 GROUP BY 1),
+p AS (SELECT product FROM stock_moves WHERE product IS NOT NULL UNION SELECT product FROM order_lines WHERE product IS NOT NULL)
+SELECT p.product, coalesce(r, 0) AS real_qty, coalesce(f, 0) AS future_qty, coalesce(res.q, 0) AS reserved_qty,
+       coalesce(us, 0) AS undelivered_sales, coalesce(up, 0) AS unreceived_purchases, coalesce(r, 0) - coalesce(res.q, 0) AS available_qty
+FROM p LEFT JOIN s USING (product) LEFT JOIN res USING (product) LEFT JOIN o USING (product)
+"""
+
+STOCK_VALUATION_SQL = f"""
+WITH q AS (SELECT product, location, sum(delta) AS qty FROM (SELECT product, to_location AS location, qty AS delta, status, date FROM {_DM} WHERE to_location NOT IN {_V}
+              UNION ALL SELECT product, from_location, -qty, status, date FROM {_DM} WHERE from_location NOT IN {_V}) WHERE status = 'realized' AND date <= DATE '2024-12-31' GROUP BY 1, 2 HAVING sum(delta) <> 0),
+lp AS (SELECT product, arg_max(unit_price, (date, line_id)) AS lp FROM {_DM} WHERE status = 'realized' AND date <= DATE '2024-12-31' AND from_location = 'SUPPLIERS' GROUP BY 1)
+SELECT q.product, location, qty, coalesce(lp.lp, p.cost_price) AS price, round(qty * coalesce(lp.lp, p.cost_price), 2) AS value
+FROM q LEFT JOIN lp USING (product) LEFT JOIN products p USING (product)
+"""
+
+ALLOCATE_STOCK_SQL = f"""
+WITH s AS (SELECT product, greatest(sum(delta), 0) AS supply FROM (SELECT product, to_location AS location, qty AS delta, status, date FROM {_DM} WHERE to_location NOT IN {_V}
+              UNION ALL SELECT product, from_location, -qty, status, date FROM {_DM} WHERE from_location NOT IN {_V}) WHERE status = 'realized' GROUP BY 1),
+d AS (SELECT order_id, sequence, product, order_date, qty - coalesce(delivered_qty, 0) AS need
+      FROM (SELECT DISTINCT ON (order_id, sequence) * FROM order_lines)
+      WHERE order_kind = 'sale' AND status = 'confirmed' AND line_type = 'normal' AND qty - coalesce(delivered_qty, 0) > 0),
+r AS (SELECT *, sum(need) OVER (PARTITION BY product ORDER BY order_date, order_id, sequence ROWS UNBOUNDED PRECEDING) - need AS before FROM d)
+SELECT order_id, sequence, r.product, need, least(need, greatest(0, coalesce(s.supply, 0) - before)) AS allocated FROM r LEFT JOIN s USING (product)
+"""
+
+MRP_WEEKLY_SQL = f"""
+WITH m AS (SELECT product, CASE WHEN from_location IN {_V} AND to_location NOT IN {_V} THEN 'receipt'
+                               WHEN from_location NOT IN {_V} AND to_location IN {_V} THEN 'delivery' ELSE 'transfer' END AS line_type,
+                  CAST(date_trunc('week', date) AS DATE) AS week_start, qty FROM {_DM} WHERE status = 'planned'),
+b AS (SELECT min(week_start) AS lo, max(week_start) AS hi FROM m),
+w AS (SELECT CAST(generate_series AS DATE) AS week_start FROM b, generate_series(b.lo, b.hi, INTERVAL 7 DAY)),
+pt AS (SELECT DISTINCT product, line_type FROM m),
+agg AS (SELECT product, line_type, week_start, sum(qty) AS qty FROM m GROUP BY ALL)
+SELECT pt.product, pt.line_type, w.week_start, coalesce(agg.qty, 0) AS qty FROM pt CROSS JOIN w LEFT JOIN agg USING (product, line_type, week_start)
+"""
