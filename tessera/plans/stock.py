@@ -200,3 +200,28 @@ pt AS (SELECT DISTINCT product, line_type FROM m),
 agg AS (SELECT product, line_type, week_start, sum(qty) AS qty FROM m GROUP BY ALL)
 SELECT pt.product, pt.line_type, w.week_start, coalesce(agg.qty, 0) AS qty FROM pt CROSS JOIN w LEFT JOIN agg USING (product, line_type, week_start)
 """
+
+STOCK_HISTORY_SQL = f"""
+WITH m AS (SELECT * FROM {_DM} WHERE status = 'realized'),
+p AS (SELECT DISTINCT product FROM m),
+months AS (SELECT strftime(d, '%Y-%m') AS month, row_number() OVER (ORDER BY d) - 1 AS mi
+           FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)),
+f AS (SELECT product, strftime(date, '%Y-%m') AS month,
+             from_location IN {_V} AND to_location NOT IN {_V} AS rin, from_location NOT IN {_V} AND to_location IN {_V} AS rout, move_id, qty, unit_price
+      FROM m WHERE (from_location IN {_V}) <> (to_location IN {_V})),
+a AS (SELECT product, month, count(DISTINCT CASE WHEN rin THEN move_id END) AS in_moves, count(DISTINCT CASE WHEN rout THEN move_id END) AS out_moves,
+             sum(CASE WHEN rin THEN qty ELSE 0 END) AS in_qty, sum(CASE WHEN rout THEN qty ELSE 0 END) AS out_qty,
+             sum(CASE WHEN rin THEN unit_price ELSE 0 END) AS in_price, sum(CASE WHEN rout THEN unit_price ELSE 0 END) AS out_price
+      FROM f GROUP BY 1, 2),
+s AS (SELECT p.product, months.month, mi, coalesce(in_moves, 0) AS in_moves, coalesce(out_moves, 0) AS out_moves, coalesce(in_qty, 0) AS in_qty,
+             coalesce(out_qty, 0) AS out_qty, coalesce(in_price, 0) AS in_price, coalesce(out_price, 0) AS out_price
+      FROM p CROSS JOIN months LEFT JOIN a ON a.product = p.product AND a.month = months.month),
+w AS (SELECT *, round(coalesce(sum(out_qty) OVER (PARTITION BY product ORDER BY mi ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING), 0) / 12, 4) AS avg_out_12 FROM s),
+cur AS (SELECT * FROM w WHERE mi >= 12),
+t AS (SELECT product, sum(in_moves) AS in_moves, sum(out_moves) AS out_moves, sum(in_qty) AS in_qty, sum(out_qty) AS out_qty,
+             sum(in_price) AS in_price, sum(out_price) AS out_price FROM cur GROUP BY 1)
+SELECT product, month, in_moves, out_moves, in_qty, out_qty, in_price, out_price, avg_out_12 FROM cur
+UNION ALL SELECT product, 'Total', in_moves, out_moves, in_qty, out_qty, in_price, out_price, NULL FROM t
+UNION ALL SELECT product, 'Average', round(in_moves / 12, 4), round(out_moves / 12, 4), round(in_qty / 12, 4), round(out_qty / 12, 4),
+                 round(in_price / 12, 4), round(out_price / 12, 4), NULL FROM t
+"""
