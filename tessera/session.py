@@ -8,7 +8,6 @@ fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,11 +66,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the warehouse folder."""
-    path = f"{warehouse_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of a job, under the warehouse folder; the first write creates it."""
+    return f"{warehouse_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
