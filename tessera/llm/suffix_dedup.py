@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, shuffles_freed
 from tessera.sources.tables import materialize
 
 LENGTH = 50  # bytes in a row that count as a repeat
@@ -119,12 +119,16 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     alike, same = Window.partitionBy("rank", "run"), Window.partitionBy("rank")
     ranked = picked.withColumn("owner", F.min("doc_id").over(alike)).withColumns({"low": F.min("run").over(same), "high": F.max("run").over(same)})
     left = ranked.filter("owner < doc_id or low != high").select("doc_id", "text_key", "first", "width", (F.col("owner") < F.col("doc_id")).alias("repeated"))
-    left = materialize(left, new_run_dir(texts.sparkSession, "repeated-suffixes"))
+    folder = new_run_dir(texts.sparkSession, "repeated-suffixes")
+    with shuffles_freed(texts.sparkSession):
+        left = materialize(left, folder + "/runs")
     # runs that differ as a whole may still share windows: rank each of these at full length
     runs = left.filter("not repeated").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "width")).alias("open"))
     windows = texts.join(runs, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "open").mapInArrow(_open_windows, _WINDOWS)
     owned = windows.withColumn("owner", F.min("doc_id").over(same)).filter("owner < doc_id")
-    return left.filter("repeated").select("doc_id", "text_key", "first", "width").union(owned.select("doc_id", "text_key", "first", F.lit(1)))
+    with shuffles_freed(texts.sparkSession):
+        shared = materialize(owned.select("doc_id", "text_key", "first", F.lit(1).alias("width")), folder + "/windows")
+    return left.filter("repeated").select("doc_id", "text_key", "first", "width").union(shared)
 
 
 def spans(runs: Column) -> Column:
