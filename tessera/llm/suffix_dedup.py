@@ -9,7 +9,9 @@ Ranking every suffix against the corpus at 16 bytes would move many times the
 text.  Of the windows of ``LENGTH`` bytes that cover one position, each picks
 the position whose 16-byte rank is smallest, wherever it stands in the text.
 Equal windows pick equal positions, so ranking the picked suffixes finds every
-repeat with about one row for 18 bytes.
+repeat with about one row for 18 bytes.  A string of ``LENGTH`` bytes around
+those 16 has at least 16 more on one side, so runs that share no rank of 32
+bytes either way are dropped before all their windows are ranked.
 """
 
 from __future__ import annotations
@@ -26,13 +28,14 @@ from tessera.sources.tables import materialize
 
 LENGTH = 50  # bytes in a row that count as a repeat
 START = 16  # bytes of the first ranks that are compared between documents
+SIDE_BITS = 15  # kept of the ranks of 32 bytes that end and start with those 16
 CHUNK = 1 << 19  # bytes that a task ranks at once
 
 _BYTE_RANKS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _ODD1, _ODD2, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 _PLACE_BITS = np.uint64(CHUNK.bit_length())
 
-_PICKED = "doc_id long, text_key long, rank long, run long, first int, width int"
+_PICKED = "doc_id long, text_key long, rank long, run long, first int, width int, lead int"
 _WINDOWS = "doc_id long, text_key long, rank long, first int"
 
 
@@ -59,16 +62,18 @@ def _smallest(ranks: np.ndarray, width: int) -> np.ndarray:
 
 
 def picked_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(first, width, rank, run) of the runs of windows that pick the same position.
+    """(first, width, lead, rank, run) of the runs of windows that pick the same position.
 
     ``data`` holds documents one after another and ``ends`` their ends.  A run
-    is ``width`` windows from byte ``first``; rank is that of the picked 16
-    bytes and run that of everything the windows cover.
+    is ``width`` windows from byte ``first`` that pick byte first + ``lead``; run is the rank of everything they
+    cover.  rank holds those of the picked 16 bytes and, in ``SIDE_BITS`` each,
+    of the 32 bytes that end and that start with them.
     """
     if len(data) < LENGTH:
-        return tuple(np.empty(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     short = double(_BYTE_RANKS[data], 1, START)
-    full = double(short, START, LENGTH)
+    twice = double(short, START, 2 * START)
+    full = double(twice, 2 * START, LENGTH)
     picked = _smallest(short, LENGTH - START + 1)
     inside = np.ones(len(data), dtype=bool)
     for end in ends.tolist():
@@ -81,7 +86,10 @@ def picked_suffixes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...
     first, last = first[inside[first]], last[inside[first]]
     width = last - first + 1
     run = (full[first] * _ODD1 ^ full[last]) * _ODD2 + width.astype(np.uint64)
-    return first, width, short[picked[first]], run
+    at, side = picked[first], np.uint64(64 - SIDE_BITS)
+    before, after = twice[np.maximum(at - START, 0)] >> side, twice[np.minimum(at, len(twice) - 1)] >> side
+    low = np.uint64(2 * SIDE_BITS)
+    return first, width, at - first, (short[at] >> low << low) | before << np.uint64(SIDE_BITS) | after, run
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +101,11 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(int(offsets[0]), int(offsets[-1]), CHUNK - LENGTH + 1):
             piece = data[at : min(at + CHUNK, int(offsets[-1]))]
             lo, hi = np.searchsorted(offsets, [at, at + len(piece)], side="right")
-            first, width, rank, run = picked_suffixes(piece, offsets[lo:hi] - at)
+            first, width, lead, rank, run = picked_suffixes(piece, offsets[lo:hi] - at)
             doc = np.searchsorted(offsets, first + at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids[doc], keys[doc], rank.view(np.int64), run.view(np.int64), (first + at - offsets[doc]).astype(np.int32), width.astype(np.int32))],
-                names=["doc_id", "text_key", "rank", "run", "first", "width"],
+                [pa.array(x) for x in (ids[doc], keys[doc], rank.view(np.int64), run.view(np.int64), (first + at - offsets[doc]).astype(np.int32), width.astype(np.int32), lead.astype(np.int32))],
+                names=["doc_id", "text_key", "rank", "run", "first", "width", "lead"],
             )
 
 
@@ -116,16 +124,30 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, first, width): runs of ``width`` windows from byte ``first`` that an earlier document holds too."""
     picked = texts.mapInArrow(_pick, _PICKED)
-    alike, same = Window.partitionBy("rank", "run"), Window.partitionBy("rank")
-    ranked = picked.withColumn("owner", F.min("doc_id").over(alike)).withColumns({"low": F.min("run").over(same), "high": F.max("run").over(same)})
-    left = ranked.filter("owner < doc_id or low != high").select("doc_id", "text_key", "first", "width", (F.col("owner") < F.col("doc_id")).alias("repeated"))
+    centre = F.shiftrightunsigned("rank", 2 * SIDE_BITS)
+    before = F.shiftright("rank", SIDE_BITS).bitwiseAND(F.lit((1 << SIDE_BITS) - 1))
+    ranked = picked.withColumns({"centre": centre, "before": before, "after": F.col("rank").bitwiseAND(F.lit((1 << SIDE_BITS) - 1))}).repartition("centre")
+    ranked = ranked.withColumn("owner", F.min("doc_id").over(Window.partitionBy("centre", "run"))).withColumn("repeated", F.col("owner") < F.col("doc_id"))
+
+    def differ(*ranks: str) -> Column:
+        """Whether runs that are not the same share these ranks."""
+        same = Window.partitionBy(*ranks)
+        return F.min("run").over(same) != F.max("run").over(same)
+
+    left = ranked.withColumn("open", differ("centre")).filter("repeated or open")
+    left = left.withColumn("left", differ("centre", "before")).withColumn("right", differ("centre", "after"))
+    # a window that others share reaches START bytes beyond the picked ones on a side that others share
+    picks, last = F.col("first") + F.col("lead"), F.col("first") + F.col("width") - 1
+    begin = F.when(F.col("repeated") | F.col("left"), F.col("first")).otherwise(F.greatest("first", picks + 2 * START - LENGTH))
+    end = F.when(F.col("repeated") | F.col("right"), last).otherwise(F.least(last, picks - START))
+    left = left.filter("repeated or left or right").select("doc_id", "text_key", begin.alias("first"), (end - begin + 1).alias("width"), "repeated").filter("width > 0")
     folder = new_run_dir(texts.sparkSession, "repeated-suffixes")
     with shuffles_freed(texts.sparkSession):
         left = materialize(left, folder + "/runs")
     # runs that differ as a whole may still share windows: rank each of these at full length
     runs = left.filter("not repeated").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "width")).alias("open"))
     windows = texts.join(runs, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "open").mapInArrow(_open_windows, _WINDOWS)
-    owned = windows.withColumn("owner", F.min("doc_id").over(same)).filter("owner < doc_id")
+    owned = windows.withColumn("owner", F.min("doc_id").over(Window.partitionBy("rank"))).filter("owner < doc_id")
     with shuffles_freed(texts.sparkSession):
         shared = materialize(owned.select("doc_id", "text_key", "first", F.lit(1).alias("width")), folder + "/windows")
     return left.filter("repeated").select("doc_id", "text_key", "first", "width").union(shared)
