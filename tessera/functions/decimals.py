@@ -39,3 +39,15 @@ def zero_money() -> Column:
 def nz(c: str | Column, kind: T.DataType = MONEY) -> Column:
     """Null as zero, typed."""
     return F.coalesce(col_(c).cast(kind), F.lit(0).cast(kind))
+
+
+def share_of(total: str | Column, part: str | Column, whole: str | Column) -> Column:
+    """``total * part / whole`` rounded half-up to cents, exactly, for amounts of at most two decimals.
+
+    A decimal quotient would be cut to a few places before it is rounded; here
+    the rounding is a division of whole numbers.
+    """
+    t, p, w = ((col_(c) * 100).cast("decimal(19,0)") for c in (total, part, whole))
+    doubled, halves = F.nullif(2 * F.abs(w), F.lit(0)), 2 * F.abs(t * p) + F.abs(w)
+    cents = (halves - halves % doubled) / doubled
+    return (F.when(((t < 0) != (p < 0)) != (w < 0), -cents).otherwise(cents) / 100).cast(MONEY)

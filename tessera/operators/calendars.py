@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FREQUENCIES = ["daily", "weekly", "monthly", "yearly", "monthly_weekday"]
@@ -29,6 +29,10 @@ def expand_recurrence(rules: DataFrame) -> DataFrame:
         .otherwise(F.floor(span_months / n) + 1)
     )
     limit = F.least(F.coalesce(F.col("count") - 1, by_until), F.coalesce(by_until, F.col("count") - 1))
+    # a month may lack its nth weekday: a fifth one comes at least once in 28 steps, the others always, but the first month's may be over
+    spare = F.when(F.col("nth") == 5, F.lit(28)).otherwise(F.lit(1))
+    tries = F.when(F.col("frequency") == "monthly_weekday", F.coalesce(F.col("count") * spare, by_until)).otherwise(limit)
+    limit = F.when(limit >= 0, F.least(tries, F.coalesce(by_until, tries))).otherwise(limit)
     ex = rules.filter(limit >= 0).select("*", F.explode(F.sequence(F.lit(0), limit.cast("int"))).alias("k"))
     k = F.col("k")
     month_start = F.add_months(F.trunc("start", "month"), (k * n).cast("int"))
@@ -41,9 +45,10 @@ def expand_recurrence(rules: DataFrame) -> DataFrame:
         .when(F.col("frequency") == "yearly", F.add_months("start", (k * n * 12).cast("int")))
         .when(F.col("frequency") == "monthly_weekday", F.when(F.month(nth_wd) == F.month(month_start), nth_wd))
     )
-    occ = ex.select("rule_id", k.alias("k"), date.alias("date"), "start", "until")
+    occ = ex.select("rule_id", k.alias("k"), date.alias("date"), "start", "until", "count")
     occ = occ.filter(F.col("date").isNotNull() & (F.col("date") >= F.col("start")) & (F.col("until").isNull() | (F.col("date") <= F.col("until"))))
-    return occ.select("rule_id", (F.col("k") + 1).cast("int").alias("occurrence"), "date")
+    numbered = occ.withColumn("occurrence", F.row_number().over(Window.partitionBy("rule_id").orderBy("k")))
+    return numbered.filter(F.col("count").isNull() | (F.col("occurrence") <= F.col("count"))).select("rule_id", "occurrence", "date")
 
 
 # Default weekly planning: hours in the morning and the afternoon, Monday (1) to Sunday (7).

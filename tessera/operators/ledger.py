@@ -22,6 +22,11 @@ from tessera.operators.ranking import keyed_running
 POSTED = ["accounted", "daybook"]
 
 
+def in_years(date: str, first: int, last: int | None = None) -> Column:
+    """Dates from the first to the last year (by default one year), as bounds that a scan can prune by."""
+    return F.col(date).between(F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last or first}-12-31").cast("date"))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once (copies of a line are identical rows)."""
     return lines.dropDuplicates(["line_id"])
@@ -106,7 +111,7 @@ def trial_balance(lines: DataFrame, accounts: DataFrame, start: str, end: str, s
 def comparative_balance(lines: DataFrame, year: int, statuses: Sequence[str] = ("accounted",)) -> DataFrame:
     """Balance of each account this year against the prior year, variation and ratio (-1 on a zero prior)."""
     y = F.year("date")
-    sel = distinct_lines(lines.filter(F.col("status").isin(list(statuses)) & y.isin(year, year - 1)))
+    sel = distinct_lines(lines.filter(F.col("status").isin(list(statuses)) & in_years("date", year - 1, year)))
     signed = F.col("debit") - F.col("credit")
     agg = sel.groupBy("company", "account").agg(
         F.sum(F.when(y == year, signed).otherwise(0)).alias("cur"),
@@ -376,7 +381,7 @@ def year_end_close(lines: DataFrame, accounts: DataFrame, year: int, profit: str
     start, end = f"{year}-12-31", f"{year + 1}-01-01"
     sel = with_accounts(
         distinct_lines(
-            lines.filter((F.col("status") == "accounted") & (F.year("date") == year) & (F.col("journal") != "AN"))
+            lines.filter((F.col("status") == "accounted") & in_years("date", year) & (F.col("journal") != "AN"))
         ),
         accounts,
         ["use_for_partner_balance"],

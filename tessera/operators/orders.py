@@ -13,15 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.decimals import MONEY, QTY
+from tessera.functions.decimals import MONEY, QTY, share_of
 from tessera.operators.lookups import rate_to_company
 from tessera.operators.ranking import global_row_number, global_running_sums
 
 COMPANY_CURRENCY = "EUR"
 
 
-def distinct_order_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["order_id", "sequence"])
+def distinct_order_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Order lines without repeats, of those that meet ``where``; copies are alike, so the filter goes first and reaches the scan."""
+    return (lines if where is None else lines.filter(where)).dropDuplicates(["order_id", "sequence"])
 
 
 def net_price() -> Column:
@@ -56,8 +57,10 @@ def line_ex_tax(quantity: Column | None = None) -> Column:
     return F.round(line_gross(quantity), 2)
 
 
-def normal_lines(lines: DataFrame) -> DataFrame:
-    return distinct_order_lines(lines).filter(F.col("line_type") == "normal")
+def normal_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Product lines without repeats, of those that meet ``where``."""
+    normal = F.col("line_type") == "normal"
+    return distinct_order_lines(lines, normal if where is None else normal & where)
 
 
 def invoice_entries(lines: DataFrame) -> DataFrame:
@@ -121,14 +124,14 @@ def tax_breakdown(lines: DataFrame) -> DataFrame:
 
 def spread_discount(lines: DataFrame) -> DataFrame:
     """Header discount spread over normal lines by amount; the last line takes the rounding difference."""
-    nl = normal_lines(lines).filter(F.col("header_discount_type").isin("percent", "fixed")).withColumn("line_amt", line_ex_tax())
+    nl = normal_lines(lines, F.col("header_discount_type").isin("percent", "fixed")).withColumn("line_amt", line_ex_tax())
     per_order = Window.partitionBy("order_id")
     nl = nl.withColumn("order_amt", F.sum("line_amt").over(per_order)).withColumn("last_seq", F.max("sequence").over(per_order))
     nl = nl.filter(F.col("order_amt") != 0)
     total = F.when(
         F.col("header_discount_type") == "percent", F.round(F.col("order_amt") * F.col("header_discount") / F.lit(100), 2)
     ).otherwise(F.least(F.col("header_discount"), F.col("order_amt")))
-    nl = nl.withColumn("order_disc", total).withColumn("share", F.round(F.col("order_disc") * F.col("line_amt") / F.col("order_amt"), 2))
+    nl = nl.withColumn("order_disc", total).withColumn("share", share_of("order_disc", "line_amt", "order_amt"))
     others = F.sum(F.when(F.col("sequence") != F.col("last_seq"), F.col("share")).otherwise(0)).over(per_order)
     disc = F.when(F.col("sequence") == F.col("last_seq"), F.col("order_disc") - others).otherwise(F.col("share"))
     nl = nl.withColumn("line_disc", disc)
@@ -153,7 +156,7 @@ def pack_subtotals(lines: DataFrame) -> DataFrame:
 
 def margins(lines: DataFrame) -> DataFrame:
     """Margin of sale order lines with a positive cost, as a share of revenue and of cost."""
-    nl = normal_lines(lines).filter((F.col("order_kind") == "sale") & F.col("cost").isNotNull() & (F.col("cost") > 0))
+    nl = normal_lines(lines, (F.col("order_kind") == "sale") & F.col("cost").isNotNull() & (F.col("cost") > 0))
     rev = line_ex_tax()
     cost_total = F.round(F.col("cost").cast("decimal(14,4)") * F.col("qty").cast("decimal(12,4)"), 2)
     out = nl.select("order_id", "sequence", "partner_id", "status", "order_date", "qty", rev.alias("revenue"), cost_total.alias("cost_total"))
@@ -168,8 +171,7 @@ def margins(lines: DataFrame) -> DataFrame:
 
 def customer_sales(lines: DataFrame, start: str, end: str) -> DataFrame:
     """Quantity, revenue and mean margin rate per customer; customers ranked by that rate."""
-    sel = normal_lines(lines).filter(
-        (F.col("order_kind") == "sale")
+    sel = normal_lines(lines, (F.col("order_kind") == "sale")
         & F.col("status").isin("confirmed", "completed")
         & (F.col("order_date") >= F.lit(start).cast("date"))
         & (F.col("order_date") <= F.lit(end).cast("date"))
@@ -208,8 +210,7 @@ def invoiced_amounts(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 def accrue_uninvoiced(lines: DataFrame) -> DataFrame:
     """Delivered but not invoiced quantities of open orders, valued at the line's net amount."""
-    sel = normal_lines(lines).filter(
-        F.col("status").isin("confirmed", "completed") & (F.col("qty") > 0) & (F.col("delivered_qty") > F.col("invoiced_qty"))
+    sel = normal_lines(lines, F.col("status").isin("confirmed", "completed") & (F.col("qty") > 0) & (F.col("delivered_qty") > F.col("invoiced_qty"))
     )
     # line total x (delivered - invoiced) / qty is exactly (delivered - invoiced) x net price
     accrual = line_ex_tax(F.col("delivered_qty") - F.col("invoiced_qty"))
@@ -221,8 +222,7 @@ def accrue_uninvoiced(lines: DataFrame) -> DataFrame:
 
 def backorders(lines: DataFrame) -> DataFrame:
     """Planned deliveries for the undelivered remainder of partly delivered lines."""
-    sel = normal_lines(lines).filter(
-        F.col("status").isin("confirmed", "completed") & (F.col("delivered_qty") > 0) & (F.col("delivered_qty") < F.col("qty"))
+    sel = normal_lines(lines, F.col("status").isin("confirmed", "completed") & (F.col("delivered_qty") > 0) & (F.col("delivered_qty") < F.col("qty"))
     )
     return sel.select("order_id", "sequence", "order_kind", "product", (F.col("qty") - F.col("delivered_qty")).cast(QTY).alias("backorder_qty"))
 
@@ -310,7 +310,7 @@ def abc_analysis(facts: DataFrame, classes: Sequence[tuple[str, int, int]] = ABC
 
 def sales_facts(lines: DataFrame) -> DataFrame:
     """Quantity and worth of each confirmed or completed sale line, for the sales ABC analysis."""
-    sel = normal_lines(lines).filter((F.col("order_kind") == "sale") & F.col("status").isin("confirmed", "completed"))
+    sel = normal_lines(lines, (F.col("order_kind") == "sale") & F.col("status").isin("confirmed", "completed"))
     return sel.select("product", "qty", line_ex_tax().alias("worth"))
 
 
@@ -325,8 +325,7 @@ def credit_exposure(ledger_lines: DataFrame, order_lines: DataFrame, partners: D
         F.sum(F.when(F.col("status").isin("accounted", "daybook"), F.col("debit") - F.col("credit")).otherwise(0)).alias("balance"),
         F.sum(F.when((F.col("journal") == "BNK") & (F.col("status") == "draft"), F.col("credit")).otherwise(0)).alias("unposted"),
     )
-    ol = normal_lines(order_lines).filter(
-        (F.col("order_kind") == "sale") & (F.col("status") == "confirmed") & (F.col("qty") > F.coalesce(F.col("invoiced_qty"), F.lit(0)))
+    ol = normal_lines(order_lines, (F.col("order_kind") == "sale") & (F.col("status") == "confirmed") & (F.col("qty") > F.coalesce(F.col("invoiced_qty"), F.lit(0)))
     )
     open_amt = F.round(line_gross(F.col("qty") - F.coalesce(F.col("invoiced_qty"), F.lit(0))) * (F.lit(1) + F.col("tax_rate")), 2)
     orders = ol.groupBy("partner_id", "company").agg(F.sum(open_amt).alias("uninvoiced"))
@@ -353,7 +352,7 @@ def early_payment_discount(terms: DataFrame, invoices: DataFrame, rate: str = "0
     w = Window.partitionBy("order_id")
     disc = F.round(F.col("total") * F.lit(rate).cast("decimal(6,4)"), 2)
     j = j.withColumn("inv_disc", disc).withColumn("last_seq", F.max("sequence").over(w))
-    j = j.withColumn("part", F.round(F.col("inv_disc") * F.col("amount") / F.col("total"), 2))
+    j = j.withColumn("part", share_of("inv_disc", "amount", "total"))
     others = F.sum(F.when(F.col("sequence") != F.col("last_seq"), F.col("part")).otherwise(0)).over(w)
     share = F.when(F.col("sequence") == F.col("last_seq"), F.col("inv_disc") - others).otherwise(F.col("part"))
     return j.select(
@@ -369,7 +368,7 @@ def merge_documents(lines: DataFrame, statuses: Sequence[str] = ("draft",), kind
     references, and the header fields whose values differ (payment condition,
     header discount), which block the merge.
     """
-    dl = distinct_order_lines(lines).filter((F.col("order_kind") == kind) & F.col("status").isin(list(statuses)))
+    dl = distinct_order_lines(lines, (F.col("order_kind") == kind) & F.col("status").isin(list(statuses)))
     headers = dl.groupBy("order_id").agg(
         F.max("partner_id").alias("partner_id"), F.max("currency").alias("currency"), F.max("company").alias("company"),
         F.max("order_number").alias("order_number"), F.max("payment_condition").alias("payment_condition"),

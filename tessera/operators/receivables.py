@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.decimals import MONEY
+from tessera.functions.decimals import MONEY, share_of
 from tessera.operators.allocation import overlap_allocation
+from tessera.operators.components import connected_components
 from tessera.operators.ledger import POSTED, distinct_lines, with_accounts
 from tessera.operators.ranking import keyed_running
 from tessera.session import cut_lineage
@@ -87,18 +88,17 @@ def block_late_customers(lines: DataFrame, partners: DataFrame, as_of: str, grac
 
 def prorate_payments(lines: DataFrame, accounts_: tuple[str, ...] = ("411000", "401000")) -> DataFrame:
     """Spread each payment over the lines of the one invoice whose partner line carries its origin."""
-    dl = distinct_lines(lines)
-    pay = dl.filter(
+    pay = distinct_lines(lines.filter(
         (F.col("journal") == "BNK")
         & F.col("account").isin(list(accounts_))
         & (F.col("status") == "accounted")
         & F.col("origin").isNotNull()
         & (F.trim(F.col("origin")) != "")
-    ).select(
+    )).select(
         F.col("line_id").alias("payment_line_id"), "company", "partner_id", "account", "origin",
         (F.col("debit") + F.col("credit")).alias("paid"),
     )
-    inv_partner = dl.filter(F.col("journal").isin("SAL", "PUR") & F.col("account").isin(list(accounts_)) & F.col("origin").isNotNull())
+    inv_partner = distinct_lines(lines.filter(F.col("journal").isin("SAL", "PUR") & F.col("account").isin(list(accounts_)) & F.col("origin").isNotNull()))
     key = ["company", "partner_id", "account", "origin"]
     invoices = inv_partner.groupBy(*key).agg(
         F.count_distinct("move_id").alias("n_moves"),
@@ -106,9 +106,9 @@ def prorate_payments(lines: DataFrame, accounts_: tuple[str, ...] = ("411000", "
         F.sum(F.col("debit") + F.col("credit")).alias("total"),
     ).filter(F.col("n_moves") == 1)
     matched = pay.join(invoices, key)
-    inv_lines = dl.select(F.col("move_id"), F.col("line_id").alias("invoice_line_id"), F.col("account").alias("inv_account"), (F.col("debit") + F.col("credit")).alias("amt"))
+    inv_lines = distinct_lines(lines).select(F.col("move_id"), F.col("line_id").alias("invoice_line_id"), F.col("account").alias("inv_account"), (F.col("debit") + F.col("credit")).alias("amt"))
     j = matched.join(inv_lines, "move_id").filter(F.col("inv_account") != F.col("account"))
-    share = F.round(F.col("amt") * F.col("paid") / F.col("total"), 2)
+    share = share_of("amt", "paid", "total")
     return j.filter(F.col("total") != 0).select(
         "payment_line_id", "invoice_line_id", F.col("inv_account").alias("account"), share.cast(MONEY).alias("share")
     )
@@ -169,34 +169,6 @@ def auto_letter(items: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 64) -> DataFrame:
-    """Component of every vertex as the smallest vertex id reachable from it.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Rounds stop when no label changes; each round's labels are
-    checkpointed so the lineage stays short.
-    """
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-    ).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v").groupBy("u").agg(F.min("nl").alias("nl"))
-        step = labels.join(via, "u", "left").select("u", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.u"), "left").select(
-            F.col("s.u").alias("u"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "u").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("u").alias("vertex"), F.col("label").alias("component"))
-
-
 def reconcile_groups(matches: DataFrame) -> DataFrame:
     """Lines joined by any chain of matches form one group, identified by its smallest line id."""
     comp = connected_components(matches, "debit_line_id", "credit_line_id")
@@ -226,7 +198,7 @@ def fx_gain_loss(pairs: DataFrame, lines: DataFrame, company_currency: str = "EU
     )
 
 
-def letter_balanced_runs(items: DataFrame, max_rounds: int = 64) -> DataFrame:
+def letter_balanced_runs(items: DataFrame) -> DataFrame:
     """Consecutive open lines of a partner account whose signed open amounts sum to zero.
 
     With prefix sums P (P_0 = 0) over the lines in (date, line_id) order, a
@@ -247,7 +219,7 @@ def letter_balanced_runs(items: DataFrame, max_rounds: int = 64) -> DataFrame:
     jump = nodes.select(*keys, F.col("r").alias("i"), (F.col("L") + 1).alias("j"))
     visited = zero.select(*keys, F.col("r").alias("i"))
     size = visited.count()
-    for _ in range(max_rounds):
+    while True:
         step = visited.join(jump, [*keys, "i"]).select(*keys, F.col("j").alias("i"))
         grown = cut_lineage(visited.unionByName(step).join(nodes.select(*keys, F.col("r").alias("i")), [*keys, "i"], "left_semi").distinct())
         a, b = jump.alias("a"), jump.alias("b")

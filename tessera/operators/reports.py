@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.decimals import MONEY
-from tessera.operators.ledger import POSTED, distinct_lines
+from tessera.operators.ledger import POSTED, distinct_lines, in_years
 
 JOURNAL_KINDS = {
     # kind -> (line filter as SQL, grouping columns from outer to inner)
@@ -171,7 +171,7 @@ def fees_declaration(lines: DataFrame, partners: DataFrame, year: int, threshold
 
     Service type is the fee account.  Pairs already declared are removed.
     """
-    sel = distinct_lines(lines.filter((F.col("status") == "accounted") & (F.year("date") == year) & F.col("account").startswith(fee_prefix)))
+    sel = distinct_lines(lines.filter((F.col("status") == "accounted") & in_years("date", year) & F.col("account").startswith(fee_prefix)))
     # the supplier is the partner on the purchase move of the fee line
     per = sel.filter(F.col("partner_id").isNotNull()).groupBy("partner_id", F.col("account").alias("service_type")).agg(
         (F.sum("debit") - F.sum("credit")).alias("amount")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.decimals import MONEY, QTY
 from tessera.operators.hierarchy import path_prefixes
+from tessera.operators.ledger import in_years
 from tessera.operators.ranking import keyed_running
 
 VIRTUAL = ["SUPPLIERS", "CUSTOMERS", "INVENTORY_LOSS", "PRODUCTION"]
@@ -26,8 +27,9 @@ def is_internal(c: str) -> Column:
     return ~F.col(c).isin(VIRTUAL)
 
 
-def distinct_moves(moves: DataFrame) -> DataFrame:
-    return moves.dropDuplicates(["line_id"])
+def distinct_moves(moves: DataFrame, where: Column | None = None) -> DataFrame:
+    """Moves without repeats, of those that meet ``where``; copies are alike, so the filter goes first and reaches the scan."""
+    return (moves if where is None else moves.filter(where)).dropDuplicates(["line_id"])
 
 
 def receipt() -> Column:
@@ -53,7 +55,7 @@ def stock_levels(moves: DataFrame) -> DataFrame:
     Moves are summed per leaf location first; only those sums are copied to
     every ancestor prefix of the path.
     """
-    dm = distinct_moves(moves).filter(F.col("status").isin("realized", "planned"))
+    dm = distinct_moves(moves, F.col("status").isin("realized", "planned"))
     leaf = location_deltas(dm).groupBy("product", "location").agg(
         F.sum(F.when(F.col("status") == "realized", F.col("delta")).otherwise(0)).alias("cur"),
         F.sum("delta").alias("fut"),
@@ -67,7 +69,7 @@ def stock_levels(moves: DataFrame) -> DataFrame:
 
 def product_stock(moves: DataFrame, as_of: str | None = None) -> DataFrame:
     """Current (realized) and future quantity per product over all internal locations."""
-    dm = distinct_moves(moves).filter(F.col("status").isin("realized", "planned"))
+    dm = distinct_moves(moves, F.col("status").isin("realized", "planned"))
     if as_of is not None:
         dm = dm.filter(F.col("date") <= F.lit(as_of).cast("date"))
     return location_deltas(dm).groupBy("product").agg(
@@ -84,7 +86,7 @@ def stock_history(moves: DataFrame, year: int) -> DataFrame:
     exploded literal month list; the trailing average is a 12-row window over
     that bounded series.
     """
-    dm = distinct_moves(moves).filter(F.col("status") == "realized")
+    dm = distinct_moves(moves, F.col("status") == "realized")
     products = dm.select("product").distinct()
     months = [f"{y:04d}-{m:02d}" for y in (year - 1, year) for m in range(1, 13)]
     flows = dm.filter(receipt() | issue()).withColumn("month", F.date_format("date", "yyyy-MM")).filter(F.col("month").isin(months))
@@ -189,7 +191,7 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
     ``applyInPandas``; units are grouped into hash buckets so one Python call
     handles many of them.
     """
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (receipt() | issue()))
+    dm = distinct_moves(moves, (F.col("status") == "realized") & (receipt() | issue()))
     base = dm.select(
         "product", "line_id", "date", "qty", "unit_price", receipt().alias("is_receipt"),
         F.when(receipt(), F.col("qty")).otherwise(-F.col("qty")).alias("delta"),
@@ -209,7 +211,7 @@ def moving_average_cost(moves: DataFrame) -> DataFrame:
 
 def weighted_average_price(moves: DataFrame) -> DataFrame:
     """Quantity-weighted average price of realized receipts per product."""
-    rec = distinct_moves(moves).filter((F.col("status") == "realized") & receipt())
+    rec = distinct_moves(moves, (F.col("status") == "realized") & receipt())
     agg = rec.groupBy("product").agg(
         F.sum(F.col("unit_price").cast("decimal(14,4)") * F.col("qty").cast("decimal(12,4)")).alias("v"), F.sum("qty").alias("q")
     )
@@ -222,7 +224,7 @@ def weighted_average_price(moves: DataFrame) -> DataFrame:
 def stock_valuation(moves: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
     """Stock per product and leaf location at a date, valued at the last purchase price (else cost price)."""
     a = F.lit(as_of).cast("date")
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (F.col("date") <= a))
+    dm = distinct_moves(moves, (F.col("status") == "realized") & (F.col("date") <= a))
     qty = location_deltas(dm).groupBy("product", "location").agg(F.sum("delta").alias("qty")).filter(F.col("qty") != 0)
     last = dm.filter(F.col("from_location") == "SUPPLIERS").groupBy("product").agg(
         F.max_by("unit_price", F.struct("date", "line_id")).alias("last_price")
@@ -267,7 +269,7 @@ def allocate_stock(moves: DataFrame, order_lines: DataFrame) -> DataFrame:
 def projected_stock(moves: DataFrame, as_of: str) -> DataFrame:
     """Stock after each planned receipt and delivery, cumulated from the current stock."""
     start = product_stock(moves, as_of).select("product", F.col("real").alias("start"))
-    dm = distinct_moves(moves).filter((F.col("status") == "planned") & (receipt() | issue()))
+    dm = distinct_moves(moves, (F.col("status") == "planned") & (receipt() | issue()))
     ev = dm.select(
         "product", "line_id", "date", F.when(receipt(), 0).otherwise(1).alias("kind"),
         F.when(receipt(), F.col("qty")).otherwise(-F.col("qty")).alias("change"),
@@ -291,8 +293,7 @@ def forecast_demand(moves: DataFrame, products: DataFrame, as_of: str) -> DataFr
     nxt = dt.date(a.year + (a.month == 12), a.month % 12 + 1, 1)
     dim = (nxt - dt.date(a.year, a.month, 1)).days
     left = (nxt - a).days
-    dm = distinct_moves(moves).filter(
-        (F.col("status") == "realized") & is_internal("from_location") & (F.col("to_location") == "CUSTOMERS") & (F.year("date") == year - 1)
+    dm = distinct_moves(moves, (F.col("status") == "realized") & is_internal("from_location") & (F.col("to_location") == "CUSTOMERS") & in_years("date", year - 1)
     )
     hist = dm.groupBy("product", F.month("date").alias("m")).agg(F.sum("qty").cast("decimal(20,4)").alias("h"))
     coef = products.select("product", "growth_coef")
@@ -312,7 +313,7 @@ def move_type() -> Column:
 
 def mrp_weekly(moves: DataFrame) -> DataFrame:
     """Weekly planned quantity per product and line type, every week of the planned range included."""
-    dm = distinct_moves(moves).filter(F.col("status") == "planned").withColumn("week_start", F.date_trunc("week", "date").cast("date"))
+    dm = distinct_moves(moves, F.col("status") == "planned").withColumn("week_start", F.date_trunc("week", "date").cast("date"))
     bounds = dm.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
     if bounds["lo"] is None:
         return dm.select("product", move_type().alias("line_type"), "week_start", F.col("qty").cast(QTY).alias("qty")).limit(0)
@@ -327,8 +328,7 @@ def mrp_weekly(moves: DataFrame) -> DataFrame:
 
 def supplier_rating(moves: DataFrame) -> DataFrame:
     """Supplier quality rating from conforming versus received quantities, with stars to the half."""
-    rec = distinct_moves(moves).filter(
-        (F.col("status") == "realized") & (F.col("from_location") == "SUPPLIERS") & F.col("partner_id").isNotNull() & F.col("conforming").isNotNull()
+    rec = distinct_moves(moves, (F.col("status") == "realized") & (F.col("from_location") == "SUPPLIERS") & F.col("partner_id").isNotNull() & F.col("conforming").isNotNull()
     )
     per = rec.groupBy("partner_id", "product").agg(
         F.sum("qty").alias("received"), F.sum(F.when(F.col("conforming"), F.col("qty")).otherwise(0)).alias("ok")
@@ -354,7 +354,7 @@ def assign_lots(moves: DataFrame, method: str = "fifo", shelf_life_days: int = 3
     """
     from tessera.operators.allocation import overlap_allocation
 
-    dm = distinct_moves(moves).filter(F.col("status") == "realized")
+    dm = distinct_moves(moves, F.col("status") == "realized")
     lots = dm.filter(receipt() & F.col("lot").isNotNull()).groupBy("product", "lot").agg(
         F.sum("qty").alias("qty"), F.min("date").alias("received")
     )
@@ -375,7 +375,7 @@ def assign_lots(moves: DataFrame, method: str = "fifo", shelf_life_days: int = 3
 
 def lot_links(moves: DataFrame) -> DataFrame:
     """Parent -> child lot edges: lots consumed by a production move and lots it produced."""
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & F.col("lot").isNotNull())
+    dm = distinct_moves(moves, (F.col("status") == "realized") & F.col("lot").isNotNull())
     used = dm.filter(F.col("to_location") == "PRODUCTION").select("move_id", F.col("lot").alias("parent"))
     made = dm.filter(F.col("from_location") == "PRODUCTION").select("move_id", F.col("lot").alias("child"))
     return used.join(made, "move_id").select("parent", "child").filter(F.col("parent") != F.col("child")).distinct()
@@ -462,7 +462,7 @@ def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of
     """
     a = F.lit(as_of).cast("date")
     start = product_stock(moves, as_of).select("product", F.col("real").alias("start"))
-    dm = distinct_moves(moves).filter((F.col("status") == "planned") & (receipt() | issue()))
+    dm = distinct_moves(moves, (F.col("status") == "planned") & (receipt() | issue()))
     planned = dm.select("product", F.greatest("date", a).alias("date"), F.when(receipt(), 0).otherwise(1).alias("kind"),
                         F.col("line_id").cast("string").alias("ref"), F.when(receipt(), F.col("qty")).otherwise(-F.col("qty")).alias("change"))
     ol = order_lines.dropDuplicates(["order_id", "sequence"]).filter((F.col("status") == "confirmed") & (F.col("line_type") == "normal"))
@@ -496,7 +496,7 @@ def trade_declaration(moves: DataFrame, partners: DataFrame, products: DataFrame
     The product category stands for the customs code; value is rounded to
     whole euros and mass (for products counted in kg) rounded up.
     """
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & F.col("partner_id").isNotNull())
+    dm = distinct_moves(moves, (F.col("status") == "realized") & F.col("partner_id").isNotNull())
     country = partners.select("partner_id", F.upper(F.trim("country")).alias("country"))
     j = dm.join(country, "partner_id").filter(F.col("country").isin([c for c in EU_COUNTRIES if c != home]))
     flow = F.when((F.col("from_location") == "SUPPLIERS") & is_internal("to_location"), F.lit("arrival")).when(
@@ -525,7 +525,7 @@ def inventory_variance(counts: DataFrame, moves: DataFrame, products: DataFrame,
     """
     a = F.lit(as_of).cast("date")
     recorded_by = F.date_add(a, 1).cast("timestamp_ntz")
-    dm = distinct_moves(moves).filter((F.col("status") == "realized") & (F.col("date") <= a) & (F.col("created_at") < recorded_by))
+    dm = distinct_moves(moves, (F.col("status") == "realized") & (F.col("date") <= a) & (F.col("created_at") < recorded_by))
     book = location_deltas(dm).groupBy("product", "location").agg(F.sum("delta").alias("book"))
     j = counts.join(book, ["product", "location"], "full").join(F.broadcast(products.select("product", "cost_price")), "product", "left")
     bk = F.coalesce(F.col("book"), F.lit(0))

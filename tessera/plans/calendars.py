@@ -31,9 +31,9 @@ def expand_recurrence(spark: SparkSession, d: str) -> DataFrame:
 
 
 def working_time(spark: SparkSession, d: str) -> DataFrame:
-    """Working days and hours of every active employee in 2024 on the full-week planning, holidays excluded."""
+    """Working days and hours of every employee in 2024 on the full-week planning, holidays excluded."""
     staged, _ = emp.stage_employees(load(spark, d, "employee_raw"))
-    people = emp.dim_employee(staged).filter(F.lower(F.col("status")) == "active")
+    people = emp.dim_employee(staged)
     ranges = people.select(
         "employee_id", F.lit("full_week").alias("planning"), F.lit("2024-01-01").cast("date").alias("start"), F.lit("2024-12-31").cast("date").alias("end")
     )

@@ -4,8 +4,9 @@ New upload files in the landing folder are read as a file stream with an
 explicit schema.  Each micro-batch goes through ``foreachBatch``:
 
 * an upload newer than the current one replaces the whole dataset;
-* another file of the current upload (same ``uploaded_at``) replaces only its
-  own rows, so replaying a file never counts it twice;
+* another file of the current upload (same ``uploaded_at``) adds its rows, or
+  replaces them when a file with the same contents came before, whatever its
+  name, so an upload may come in several files and a replay counts once;
 * an older upload changes nothing.
 
 After each change the curated customers and the segment mart are rebuilt and
@@ -16,6 +17,7 @@ stored tables, so a restart at any point ends in the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,24 @@ def segment_mart(dataset: DataFrame) -> DataFrame:
 
 
 def _current_time(spark: SparkSession, registry: str):
+    """Time of the stored upload; None before the first one.  Any other failure to read the registry stops the job."""
     try:
         row = spark.read.parquet(registry).first()
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return None if row is None else row["uploaded_at"]
 
 
+def _by_contents(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``contents``, a digest of all rows of their file; of equal files one stays."""
+    names = [f.name for f in UPLOAD_SCHEMA.fields]
+    digest = F.concat_ws("-", F.count(F.lit(1)), F.hex(F.expr(f"bit_xor(xxhash64({', '.join(names)}))")), F.hex(F.sum(F.xxhash64(F.lit("sum"), *names).cast("decimal(38,0)")).cast("string")))
+    files = rows.groupBy("file").agg(digest.alias("contents")).groupBy("contents").agg(F.min("file").alias("file"))
+    return rows.join(files, "file").drop("file")
+
+
 def refresh_batch(base_dir: str):
     """The ``foreachBatch`` handler refreshing dataset, marts and registry under ``base_dir``."""
     dataset, curated, mart, registry = (f"{base_dir}/{n}" for n in ["dataset", "curated", "customer_segments", "registry"])
@@ -54,11 +67,11 @@ def refresh_batch(base_dir: str):
         current = _current_time(spark, registry)
         if current is not None and latest < current:
             return
-        rows = batch.filter(F.col("uploaded_at") == F.lit(latest))
+        rows = _by_contents(batch.filter(F.col("uploaded_at") == F.lit(latest)))
         if current is None or latest > current:
-            rows.write.mode("overwrite").partitionBy("upload_file").parquet(dataset)
+            rows.write.mode("overwrite").partitionBy("contents").parquet(dataset)
         else:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_file").parquet(dataset)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("contents").parquet(dataset)
         stored = spark.read.parquet(dataset)
         customer_features(stage_customers(stored)).write.mode("overwrite").parquet(curated)
         # the mart is built from the curated table just written, not by staging the upload again
@@ -75,8 +88,8 @@ def refresh_batch(base_dir: str):
 
 
 def run_upload_refresh(spark: SparkSession, landing_glob: str, base_dir: str, checkpoint: str) -> DataFrame:
-    """Drain the landing folder (one file per batch, in arrival order) and return the segment mart."""
-    stream = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_glob)
+    """Take all waiting files of the landing folder in one batch, rebuild the marts once and return the segment mart."""
+    stream = spark.readStream.schema(UPLOAD_SCHEMA).parquet(landing_glob).select("*", F.col("_metadata.file_path").alias("file"))
     query = (
         stream.writeStream.foreachBatch(refresh_batch(base_dir))
         .option("checkpointLocation", checkpoint)
