@@ -76,14 +76,13 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFr
     repeat exactly lose the same lines.  A document that repeats in full keeps
     its row with an empty text.
     """
-    keyed = docs.drop("lines_removed").withColumn("_text_key", F.xxhash64("text"))
-    found = repeated_runs(keyed.select("doc_id", F.col("_text_key").alias("text_key"), "text"), run_lines)
-    lines = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    lost = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(lines.alias("_lost"))
-    joined = keyed.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-    parts = F.split("text", "\n", -1)
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_lost")), lambda i: F.get(F.col("_lines"), i))
-    joined = joined.withColumn("_lines", F.when(F.col("_lost").isNotNull(), parts))
-    text = F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
-    removed = F.coalesce(F.size("_lost"), F.lit(0))
-    return joined.withColumns({"text": text, "lines_removed": removed}).select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]).alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = repeated_runs(rows.select("doc_id", "text_key", "text"), run_lines)
+    lost = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+    lost = found.groupBy(F.col("doc_id").alias("lost_id"), F.col("text_key").alias("lost_key")).agg(lost.alias("lost"))
+    joined = rows.join(lost, F.col("doc_id").eqNullSafe(F.col("lost_id")) & (F.col("text_key") == F.col("lost_key")), "left")
+    joined = joined.withColumn("lines", F.when(F.col("lost").isNotNull(), F.split("text", "\n", -1)))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("lost")), lambda i: F.get(F.col("lines"), i))
+    text = F.when(F.col("lost").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
+    columns = [text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c != "lines_removed"]
+    return joined.select(*columns, F.coalesce(F.size("lost"), F.lit(0)).alias("lines_removed"))

@@ -104,9 +104,10 @@ def shard_documents(docs: DataFrame, n_shards: int = 8) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = 8) -> None:
-    """Write whole documents under ``path`` in one folder per shard, each sorted by slot."""
+    """Write whole documents under ``path`` in one folder per shard, sorted by slot, each in the column ``doc``."""
     text = F.coalesce("text", F.lit(""))
-    sized = docs.withColumns({"_size": F.octet_length(text) + 1, "_text": F.xxhash64(text)})
-    placed = shard_by_size(sized, "_size", "_text", "doc_id", n_shards).drop("_size", "_text")
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", (F.octet_length(text) + 1).alias("size"), F.xxhash64(text).alias("text_key"))
+    placed = shard_by_size(sized, "size", "text_key", "doc_id", n_shards)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed.repartitionByRange(max(parts, n_shards), "shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed = placed.repartitionByRange(max(parts, n_shards), "shard", "slot").sortWithinPartitions("shard", "slot")
+    placed.select("shard", "doc").write.partitionBy("shard").parquet(path)

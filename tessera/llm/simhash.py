@@ -146,6 +146,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     keep = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_keep")).distinct()
-    joined = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_keep"))).drop("_keep")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return joined.withColumn("_row", first).filter("_row = 1").drop("_row")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    joined = rows.join(keep, F.col("id").eqNullSafe(F.col("_keep")))
+    first = F.row_number().over(Window.partitionBy("id").orderBy("text_key"))
+    return joined.withColumn("place", first).filter("place = 1").select("doc.*")
