@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-WORDS_KEPT = 1 << 18  # encoded words that a worker remembers
-PAIRS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 17  # encoded words that a worker remembers
+PAIRS_KEPT = 1 << 18
 
 
 class _State(dict):
@@ -133,11 +133,13 @@ def encode_decode(model: bytes) -> Callable[[Column], Column]:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = encoder(model)
         for texts in batches:
-            ids = [coder.encode(t) for t in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
-            decoded = pa.array([coder.library.decode(i) for i in ids], pa.string())
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), decoded], names=["ids", "decoded"])
+            ids, decoded = [np.empty(0, dtype=np.int32)], []
+            for text in texts:
+                own = coder.encode(text.as_py())
+                ids.append(np.array(own, dtype=np.int32))
+                decoded.append(coder.library.decode(own))
+            offsets = np.cumsum([len(i) for i in ids], dtype=np.int32)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))), pa.array(decoded, pa.string())], names=["ids", "decoded"])
 
     return run
 
