@@ -1,10 +1,11 @@
 """Removal of runs of lines that an earlier document already has, by winnowing.
 
-Every ``RUN_LINES`` neighbouring lines pick the line with the smallest hash as
-their fingerprint, so two equal runs share a fingerprint wherever they stand.
-Only fingerprints that occur twice are looked at further: the runs around them
-are compared with the first place that has the same lines, and a match reaches
-as far both ways as its neighbours match too.
+Every ``RUN_LINES`` neighbouring lines, and every fewer that hold ``RUN_WORDS``
+words, pick the line with the smallest hash as their fingerprint, so two equal
+runs share a fingerprint wherever they stand.  Only fingerprints that occur
+twice are looked at further: the runs around them are compared with the first
+place that has the same lines, and a match reaches as far both ways as its
+neighbours match too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 RUN_LINES = 3  # non-blank lines in a row that count as a repeat
+RUN_WORDS = 50  # words that make a repeat of fewer lines too
 
 _FINGERPRINTS = "array<struct<mark: long, runs: array<struct<run: long, first: int, last: int>>>>"
 
@@ -31,17 +33,19 @@ def winnow(text: str | None, run_lines: int = RUN_LINES) -> list[dict]:
     """
     lines = [(i, line.strip()) for i, line in enumerate((text or "").split("\n"))]
     lines = [(i, line) for i, line in lines if line]
-    if len(lines) < run_lines:
-        return []
     at = [i for i, _ in lines]
     hashes = np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for _, line in lines], dtype=np.uint64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, run_lines)
-    picked = windows.argmin(axis=1) + np.arange(len(windows))
+    ends = np.cumsum([0] + [len(line.split()) for _, line in lines])
     found: dict[int, dict] = {}
-    for i, k in enumerate(picked.tolist()):
-        run = xxhash.xxh64_intdigest(windows[i].tobytes())
-        entry = found.setdefault(k, {"mark": int(hashes[k].view(np.int64)), "runs": []})
-        entry["runs"].append({"run": run - (1 << 64) if run >> 63 else run, "first": at[i], "last": at[i + run_lines - 1]})
+    for size in range(1, min(run_lines, len(lines)) + 1):
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, size)
+        picked = windows.argmin(axis=1) + np.arange(len(windows))
+        counts = np.full(len(windows), True) if size == run_lines else ends[size:] - ends[:-size] >= RUN_WORDS
+        for i in np.flatnonzero(counts).tolist():
+            k = int(picked[i])
+            run = xxhash.xxh64_intdigest(windows[i].tobytes())
+            entry = found.setdefault(k, {"mark": int(hashes[k].view(np.int64)), "runs": []})
+            entry["runs"].append({"run": run - (1 << 64) if run >> 63 else run, "first": at[i], "last": at[i + size - 1]})
     return list(found.values())
 
 
@@ -70,11 +74,12 @@ def repeated_runs(texts: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """``docs`` with their texts' repeated runs of lines deleted, and ``lines_removed``, how many lines each lost.
 
-    A run is ``run_lines`` or more lines that also stand, in the same order, in
-    a document with a smaller doc_id or earlier in the same one; the first
-    place keeps them.  Null ids come last, null texts stay null, and rows that
-    repeat exactly lose the same lines.  A document that repeats in full keeps
-    its row with an empty text.
+    A run is ``run_lines`` or more lines, or fewer with ``RUN_WORDS`` or more
+    words in all, that also stand, in the same order, in a document with a
+    smaller doc_id or earlier in the same one; the first place keeps them.
+    Null ids come last, null texts stay null, and rows that repeat exactly lose
+    the same lines.  A document that repeats in full keeps its row with an empty
+    text.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]).alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = repeated_runs(rows.select("doc_id", "text_key", "text"), run_lines)

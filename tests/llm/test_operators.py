@@ -181,6 +181,13 @@ def test_repeated_lines_go(spark, docs):
     assert line_dedup.remove_repeated_lines(_empty(spark)).count() == 0
 
 
+def test_long_passages_on_few_lines_go(spark):
+    line, half, rest, short = _words(1, 50), _words(2, 25), _words(3, 25), _words(4, 49)
+    rows = [(1, f"{line}\nown\n{half}\n\n{rest}\n{short}"), (2, f"new\n {line}"), (3, line), (4, f"{half}\n{rest}\nend"), (5, f"{half}\nother\n{rest}"), (6, short)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {**dict(rows), 2: "new", 3: "", 4: "end"}
+
+
 def test_licence_notices(spark):
     rows = [
         (1, "Text. Released under the MIT License."), (2, "Licensed under the Apache License, Version 2.0. See the apache-license!"),
