@@ -63,14 +63,15 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of a lightly regularised logistic regression."""
+def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Slope and offset of a lightly regularised logistic regression on weighted rows."""
     scale = np.std(x) or 1.0
     design, beta = np.column_stack([x / scale, np.ones(len(x))]), np.zeros(2)
+    share = weight / weight.sum()
     for _ in range(rounds):
         p = _logistic(design @ beta)
-        slope = design.T @ (y - p) / len(y) - 1e-4 * beta
-        curve = (design * (p * (1 - p))[:, None]).T @ design / len(y) + 1e-4 * np.eye(2)
+        slope = design.T @ (share * (y - p)) - 1e-4 * beta
+        curve = (design * (share * p * (1 - p))[:, None]).T @ design + 1e-4 * np.eye(2)
         beta = beta + np.linalg.solve(curve, slope)
     return float(beta[0] / scale), float(beta[1])
 
@@ -83,13 +84,14 @@ def _difference(model: CompressionClassifier) -> Callable[[Column], Column]:
     return difference
 
 
-def fit_quality(labelled: DataFrame) -> CompressionClassifier:
+def fit_quality(labelled: DataFrame, weights: tuple[float, float] = (1.0, 1.0)) -> CompressionClassifier:
     """A classifier from a bounded table (text, quality), quality 1 for good and 0 for bad text.
 
     Passages of two thirds of the texts make the dictionaries, at most
-    ``SAMPLE_PASSAGES`` of each class; the other texts make the curve.  Rows
-    with other labels or without text are ignored; when a class has no rows,
-    every text scores 0.5.
+    ``SAMPLE_PASSAGES`` of each class; the other texts make the curve.  There
+    ``weights`` says how many texts a bad and a good one stand for, so that
+    scores follow the classes' real shares.  Rows with other labels or without
+    text are ignored; when a class has no rows, every text scores 0.5.
     """
     rows = cut_lineage(labelled.filter("quality in (0, 1) and text != ''").select("quality", "text", F.pmod(F.xxhash64("text"), F.lit(3)).alias("part")))
     cut = F.expr(f"regexp_extract_all(text, '(?s).{{1,{PASSAGE_CHARS}}}', 0)")
@@ -102,7 +104,8 @@ def fit_quality(labelled: DataFrame) -> CompressionClassifier:
     known = rows.filter("part = 0").select(_difference(model)(F.col("text")).alias("x"), "quality").toPandas()
     if known["quality"].nunique() < 2:
         return CompressionClassifier(*made, slope=0.0)
-    return CompressionClassifier(*made, *_fit_curve(known["x"].to_numpy(), known["quality"].to_numpy(dtype=float)))
+    weight = np.array(weights)[known["quality"].to_numpy(dtype=int)]
+    return CompressionClassifier(*made, *_fit_curve(known["x"].to_numpy(), known["quality"].to_numpy(dtype=float), weight))
 
 
 def quality_score(model: CompressionClassifier) -> Callable[[Column], Column]:
@@ -125,11 +128,14 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
     """The classifier of ``docs`` by ``labels.quality``, without the held-out documents.
 
     It is fitted on at most ``sample`` labelled documents of each class, picked
-    by a hash of their id; only that bounded list of ids is broadcast.
+    by a hash of their id; only that bounded list of ids is broadcast.  Each
+    class weighs as much as all its labels that are not held out.
     """
-    marks = labels.select(F.col("doc_id").alias("_id"), "quality").filter(~held_out(F.col("_id")))
-    picked = [marks.filter(F.col("quality") == q).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample) for q in (0, 1)]
-    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id")))
+    marks = labels.select(F.col("doc_id").alias("_id"), "quality").filter(~held_out(F.col("_id"))).distinct()
+    counts = dict(marks.filter("quality in (0, 1)").groupBy("quality").count().collect())
+    weights = tuple(max(1.0, counts.get(q, 0) / sample) for q in (0, 1))
+    picked = [marks.filter(F.col("quality") == q).orderBy(F.xxhash64("_id"), "_id").limit(sample) for q in (0, 1)]
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id")), weights)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -88,6 +88,14 @@ def test_quality_on_held_out_documents(spark):
     assert {r["score"] for r in unlabelled.collect()} == {0.5}
 
 
+def test_quality_keeps_the_share_of_good_documents_in_a_sample(spark):
+    vocabulary = _words(0, 200).split()
+    rows = [(i, " ".join(random.Random(i).choices(vocabulary, k=80)), int(i % 7 > 0)) for i in range(2100)]  # labels say nothing about the text
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_on_labels(table.drop("quality"), table.select("doc_id", "quality"), sample=150)
+    assert abs(np.mean(model.score([text for _, text, _ in rows])) - 6 / 7) < 0.1
+
+
 def test_tokens_equal_the_library(spark, docs):
     model = tokenizer_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
