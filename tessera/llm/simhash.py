@@ -121,6 +121,12 @@ def link_fingerprints(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     return _near_pairs(few, max_bits).union(_near_in_crowds(many, max_bits))
 
 
+def _with_roots(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Distinct fingerprints (column ``code``) with ``root``, which is the same for all that are linked, however far."""
+    found = connected_components(link_fingerprints(codes.select("code"), max_bits), "code", "code2")
+    return cut_lineage(codes.join(found, codes["code"] == found["vertex"], "left").select(codes["*"], F.coalesce("component", "code").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
@@ -131,9 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     marked = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("code")))
     codes = cut_lineage(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")))
-    found = connected_components(link_fingerprints(codes.select("code"), max_bits), "code", "code2")
-    rooted = codes.join(found, codes["code"] == found["vertex"], "left").select("code", "first_id", F.coalesce("component", "code").alias("root"))
-    named = cut_lineage(rooted)
+    named = _with_roots(codes, max_bits)
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_code = named.join(smallest, "root").select("code", "component_id")
     return marked.join(by_code, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
@@ -142,11 +146,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of every group of near duplicates, that of its smallest doc_id.
 
-    Of rows that share that id one stays; a group without any id keeps one row too.
+    Null ids come last.  Groups are told apart by their texts alone, so each
+    keeps its row when ids are missing or shared with other groups.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    keep = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_keep")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
-    joined = rows.join(keep, F.col("id").eqNullSafe(F.col("_keep")))
-    first = F.row_number().over(Window.partitionBy("id").orderBy("text_key"))
-    return joined.withColumn("place", first).filter("place = 1").select("doc.*")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    marked = docs.select(place.alias("place"), fingerprint(F.col("text"), shingle_words).alias("code"))
+    codes = cut_lineage(marked.groupBy("code").agg(F.min("place").alias("place")))
+    keep = _with_roots(codes, max_bits).groupBy("root").agg(F.min("place").alias("place")).select("place")
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("place")).dropDuplicates(["place"])
+    return rows.join(keep, "place").select("doc.*")

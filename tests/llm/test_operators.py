@@ -129,10 +129,17 @@ def test_near_duplicates(spark, docs):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert len(ids) == len(set(ids)) and {0, 15} <= set(ids) and not {13, 14, 16, 17, None} & set(ids)
+    assert None not in ids and sorted(ids) == sorted([*({*range(24)} - {13, 14, 16, 17}), 3])  # two different texts have id 3
     assert simhash.near_duplicates(_empty(spark)).count() == 0
 
 
+def test_every_group_of_near_duplicates_keeps_a_row(spark):
+    texts = [_words(i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, None), (None, ""), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(i), t or "") for i, t in kept) == sorted([("None", texts[0]), ("None", texts[1]), ("None", ""), ("7", texts[2]), ("7", texts[3]), ("9", texts[4])])
+
+
 def test_benchmark_passages(spark, docs):
     passage = docs.filter("doc_id = 5").first()["text"].split()
     shouted = " ".join(passage[10:25]).translate(str.maketrans("aeioustrnl", "AEIOUSTRNL"))
