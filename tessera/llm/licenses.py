@@ -25,6 +25,12 @@ TEMPLATES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2 0"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2", "general public license version 2"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3", "general public license version 3"),
+    ("gpl-2.0", "GNU General Public License as published by the Free Software Foundation, either version 2", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2.0", "GNU General Public License as published by the Free Software Foundation, version 2", "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-2.0", "under the terms of version 2 of the GNU General Public License", "terms of version 2 of the gnu general public license"),
+    ("gpl-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3.0", "GNU General Public License as published by the Free Software Foundation, version 3", "gnu general public license as published by the free software foundation version 3"),
+    ("gpl-3.0", "under the terms of version 3 of the GNU General Public License", "terms of version 3 of the gnu general public license"),
     ("lgpl", "under the terms of the GNU Lesser General Public License", "lesser general public license"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use in source and binary forms"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license v 2 0"),

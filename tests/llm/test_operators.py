@@ -216,3 +216,14 @@ def test_licence_notices(spark):
     assert seen[(5, 4)][0] == 0 and seen[(6, 7)][3:] == ("", "cc-by-nc-4.0") and seen[(None, 2)][0] == 1
     assert all(0 <= r["score"] <= 1 for r in found) and len(found) == len(rows)
     assert licenses.scan_licenses(_empty(spark)).count() == 0
+
+
+def test_notices_in_file_headers(spark):
+    header = "# it under the terms of the GNU {} as published by\n# the Free Software Foundation{} of the License, or\n# (at your option) any later version."
+    rows = [
+        (1, header.format("General Public License", ", either version 3")), (2, header.format("General Public License", "; either version 2")),
+        (3, header.format("General Public License", "; version 2")), (4, "under the terms of version 3 of the GNU General Public License"),
+        (5, header.format("Lesser General Public License", ", either version 3")),
+    ]
+    found = {r["doc_id"]: (r["labels"], r["score"] > 0.99) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: ("gpl,gpl-3.0", True), 2: ("gpl,gpl-2.0", True), 3: ("gpl,gpl-2.0", True), 4: ("gpl,gpl-3.0", True), 5: ("gpl,lgpl", True)}
