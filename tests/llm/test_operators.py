@@ -186,6 +186,18 @@ def test_every_speaker_gets_a_view(spark):
     assert sum(found[(3, "a", p)]["n_turns"] for p in range(3)) == 150
 
 
+def test_later_parts_open_with_the_system_turns(spark):
+    turns = [(c, i, "system" if i in (0, 70) else "ab"[i % 2], f"turn {i}") for c in (1, None) for i in range(150)]  # made-up talk
+    found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).filter("speaker = 'a'").collect()
+    first, second = (f"<|im_start|>system\nturn {i}<|im_end|>\n" for i in (0, 70))
+    assert len(found) == 6
+    for r in found:
+        opening = ["", first, first + second][r["part"]]
+        assert r["text"].startswith(opening + ["<|im_start|>system\nturn 0<", "<|im_start|>assistant\nturn 64<", "<|im_start|>assistant\nturn 128<"][r["part"]])
+        assert r["n_turns"] == [64, 64, 22][r["part"]] and len(r["masks"]) == r["n_own"]
+        assert all(r["text"][m["start"] :].startswith("turn ") and r["text"][: m["start"]].endswith("assistant\n") for m in r["masks"])
+
+
 def test_repeated_lines_go(spark, docs):
     found = line_dedup.remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "lines_removed"] and found.count() == docs.count()
