@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import chat, decontamination, embeddings, licenses, line_dedup, quality, sentencepiece_bpe, sharding, simhash, suffix_dedup
+from tessera.llm import (
+    chat,
+    decontamination,
+    embeddings,
+    host_rules,
+    licenses,
+    line_dedup,
+    quality,
+    ranked_search,
+    sentencepiece_bpe,
+    sharding,
+    simhash,
+    suffix_dedup,
+)
 from tessera.sources.tables import load
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -66,3 +79,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def host_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it and its source are good enough to keep."""
+    return host_rules.judge_documents(load(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked_search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
