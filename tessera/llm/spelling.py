@@ -22,7 +22,7 @@ SYMBOLS = "012"
 MIN_LENGTH = 6
 MIN_TIMES = 5
 RATIO = 5  # a form occurs at least so many times as often as its variant
-COUNTED = 1 << 19  # distinct words that a task counts before it passes them on
+COUNTED = 1 << 17  # distinct words that a task counts before it passes them on
 
 # In Latin-1 each character of a word (ASCII letters and U+00C0 to U+00FF) is one byte; all other bytes part words.
 _LETTERS = bytes(b if b >= 0xC0 or chr(b).isalpha() and b < 0x80 else 0x20 for b in range(256)).lower()
