@@ -31,6 +31,7 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "word_length": "word_chars < 3 * n_words or word_chars > 10 * n_words",
 }
+SALTS = 16  # a host with very many documents is joined in this many parts
 BASE_RULES = ["few_words", "repeated_words"]  # a document that fails one of these goes, whatever its host
 
 
@@ -106,7 +107,9 @@ def judge_documents(docs: DataFrame, host: str | Column = "source", max_rate: fl
     """
     rows = docs.select("doc_id", (F.col(host) if isinstance(host, str) else host).alias("host"), measures(F.col("text")).alias("m"))
     measured = cut_lineage(rows.select("doc_id", "host", "m.*"))
-    hosts = host_verdicts(measured).select("host", F.col("worst_rate").alias("host_rate"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_part")
+    hosts = host_verdicts(measured).select("host", F.col("worst_rate").alias("host_rate"), parts)
+    spread = measured.withColumn("_part", F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(SALTS)).cast("int"))
     failed = F.expr(" or ".join(f"({RULES[r]})" for r in BASE_RULES))
     kept = ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_rate)
-    return measured.join(hosts, "host", "left").withColumn("base_failed", failed).withColumn("kept", kept).select("doc_id", *MEASURES, "base_failed", "host_rate", "kept")
+    return spread.join(hosts, ["host", "_part"], "left").withColumn("base_failed", failed).withColumn("kept", kept).select("doc_id", *MEASURES, "base_failed", "host_rate", "kept")
