@@ -60,11 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Folder for tables written by jobs: ``tessera.warehouse.dir`` or a folder under the checkpoint dir."""
+    """Folder for tables written by jobs: ``tessera.warehouse.dir`` or a folder in ``spark.checkpoint.dir``.
+
+    Either is the same in every session, so published tables are found again.
+    """
     configured = spark.conf.get("tessera.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tessera-warehouse"
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/") + "/tessera-warehouse"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

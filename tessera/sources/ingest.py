@@ -1,16 +1,11 @@
-"""Dataset registration: validated names, full replacement of a dataset's raw
-copy, and a registry of row counts, upload times and sync status."""
+"""Dataset names and the summary of a set of tables."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 NAME_PATTERN = re.compile(r"[A-Za-z0-9_]+")
-REGISTRY_SCHEMA = "table_name string, row_count bigint, uploaded_at timestamp_ntz, sync_status string"
 
 
 def check_dataset_name(name: str) -> str:
@@ -20,45 +15,6 @@ def check_dataset_name(name: str) -> str:
     return name
 
 
-def ingest(df: DataFrame, name: str, base_dir: str, time_col: str | None = None) -> tuple:
-    """Replace the raw copy of dataset ``name`` under ``base_dir`` and return its registry row.
-
-    The row count (records, repeats included) and the latest upload time are
-    observed while the data is written, so no second pass is needed.
-    """
-    check_dataset_name(name)
-    obs = Observation(f"ingest_{name}")
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if time_col:
-        metrics.append(F.max(time_col).alias("latest"))
-    df.observe(obs, *metrics).write.mode("overwrite").parquet(f"{base_dir}/raw/{name}")
-    got = obs.get
-    return (name, int(got["rows"]), got.get("latest") if time_col else None, "Ready")
-
-
-def write_registry(spark: SparkSession, rows: Sequence[tuple], base_dir: str) -> DataFrame:
-    """Write the dataset registry (one row per dataset) and return it read back."""
-    reg = spark.createDataFrame(list(rows), REGISTRY_SCHEMA)
-    reg.write.mode("overwrite").parquet(f"{base_dir}/registry")
-    return spark.read.parquet(f"{base_dir}/registry")
-
-
-def drop_dataset(spark: SparkSession, base_dir: str, name: str, derived: Sequence[str]) -> None:
-    """Empty a dataset's raw copy and the derived tables written for it.
-
-    Each table is overwritten with no rows (its schema kept), so readers see
-    the dataset gone without any folder being removed by hand.
-    """
-    check_dataset_name(name)
-    for sub in [f"raw/{name}", *[f"derived/{name}/{d}" for d in derived]]:
-        path = f"{base_dir}/{sub}"
-        try:
-            current = spark.read.parquet(path)
-        except Exception:
-            continue
-        spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(path)
-
-
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table and column: ordinal, Spark SQL type name and the table's row count.
 

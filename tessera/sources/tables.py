@@ -8,7 +8,6 @@ the way the marts are rebuilt on every upload).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,35 +32,6 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def read_dataset(spark: SparkSession, ref: str, limit: int = 0) -> DataFrame:
-    """Open a dataset by reference: a catalog table, a ``.csv`` or ``.parquet`` path.
-
-    ``limit`` <= 0 means all rows; a preview passes a positive limit.
-    """
-    if ref.endswith(".csv"):
-        df = spark.read.option("header", True).csv(ref)
-    elif ref.endswith(".parquet") or "/" in ref:
-        df = spark.read.parquet(ref)
-    else:
-        df = spark.table(ref)
-    return df.limit(limit) if limit > 0 else df
-
-
-def string_schema(columns: list[str]) -> T.StructType:
-    """An all-string schema, for reading uploads without an inference pass."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Header CSV files under ``path`` (a file, folder or glob), every cell a string."""
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(string_schema(columns))
-        .csv(path)
-    )
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin repartition when ``df`` has fewer partitions than the session runs in parallel.
 
