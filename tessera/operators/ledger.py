@@ -57,6 +57,38 @@ def check_balanced(lines: DataFrame) -> DataFrame:
     )
 
 
+def consistency_problems(lines: DataFrame) -> DataFrame:
+    """(move_id, problem): every rule that a journal entry breaks; sound entries give no row.
+
+    Entries with a line in the opening journal are only checked for currency
+    and amounts.  duplicate_origin compares journal, partner and origin with
+    those of all other entries that are not opening ones.
+    """
+    no_amount = (F.coalesce("debit", F.lit(0)) == 0) & (F.coalesce("credit", F.lit(0)) == 0)
+    no_dates = F.col("cutoff_start").isNull() != F.col("cutoff_end").isNull()
+    later = {
+        "unbalanced": F.sum(F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))) != 0,
+        "empty_line": F.max(no_amount & (F.coalesce("currency_amount", F.lit(0)) == 0)),
+        "cutoff_dates": F.max(no_dates | F.coalesce(F.col("cutoff_start") > F.col("cutoff_end"), F.lit(False))),
+        "partners": F.min("partner_id") != F.max("partner_id"),
+        "companies": F.min("company") != F.max("company"),
+    }
+    once = distinct_lines(lines)
+    moves = once.groupBy("move_id").agg(
+        F.max(F.coalesce(F.col("journal") == "AN", F.lit(False))).alias("opening"),
+        F.max(F.col("currency").isNull()).alias("no_currency"), F.min(no_amount).alias("no_amount"), *[rule.alias(name) for name, rule in later.items()],
+    )
+    origin = F.lower(F.trim("origin"))
+    named = once.filter((origin != "") & (F.trim("journal") != "") & F.col("partner_id").isNotNull())
+    keys = named.select("move_id", F.lower(F.trim("journal")).alias("journal"), "partner_id", origin.alias("origin")).distinct()
+    keys = keys.join(moves.filter("opening").select("move_id"), "move_id", "left_anti")
+    shared = keys.groupBy("journal", "partner_id", "origin").agg(F.min("move_id").alias("a"), F.max("move_id").alias("b")).filter("a < b")
+    twice = keys.join(shared, ["journal", "partner_id", "origin"]).select("move_id", F.lit("duplicate_origin").alias("problem")).distinct()
+    broken = [F.when(F.col("no_currency"), "no_currency"), F.when(F.col("no_amount"), "no_amount")]
+    broken += [F.when(~F.col("opening") & F.col(name), name) for name in later]
+    return moves.select("move_id", F.explode(F.array_compact(F.array(*broken))).alias("problem")).union(twice)
+
+
 def general_ledger(lines: DataFrame, company: str, start: str, end: str, statuses: Sequence[str] = POSTED) -> DataFrame:
     """Posted lines by account and date with the running balance of each account.
 

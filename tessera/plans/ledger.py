@@ -6,13 +6,19 @@ constants state the same results for DuckDB over the same tables.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ledger as L
 from tessera.operators import lookups, receivables
+from tessera.operators.exports import export_new_moves
 from tessera.operators.hierarchy import hierarchy_closure
 from tessera.session import new_run_dir
+from tessera.sources.published import publish
 from tessera.sources.tables import load, materialize
 
 COMPANY = "CO-NORD"
@@ -27,6 +33,30 @@ def check_balanced(spark: SparkSession, d: str) -> DataFrame:
     return L.check_balanced(_lines(spark, d))
 
 
+def ledger_consistency_control(spark: SparkSession, d: str) -> DataFrame:
+    """Every broken rule of the posted entries of 2024; also publishes how many entries are sound and how many not."""
+    lines = _lines(spark, d).filter(L.in_years("date", 2024) & F.col("status").isin(L.POSTED))
+    problems = publish(L.consistency_problems(lines), "ledger_problems")
+    moves, broken = (t.select("move_id").distinct().count() for t in (lines, problems))
+    report = spark.createDataFrame([(moves - broken, broken)], "sound_moves long, broken_moves long")
+    publish(report.coalesce(1), "ledger_problems_report", ["ledger_problems"])
+    return problems
+
+
+EXPORT_RUNS = [dt.date(y, m, calendar.monthrange(y, m)[1]) for y in (2022, 2023, 2024) for m in range(1, 13)]
+
+
+def ledger_export_incremental(spark: SparkSession, d: str, name: str | None = None) -> DataFrame:
+    """New posted entries handed over at each month's end of 2022 to 2024, every entry once.
+
+    ``name`` continues the exports published under it; by default they start anew.
+    """
+    lines = _lines(spark, d).filter(F.col("status").isin(L.POSTED))
+    columns = ["company", "journal", "move_id", "line_id", "date", "account", "partner_id", "debit", "credit"]
+    found = export_new_moves(lines.select(*columns, "created_at"), name or f"ledger_export_{uuid.uuid4().hex}", EXPORT_RUNS)
+    return found.select("export_date", *columns)
+
+
 def general_ledger(spark: SparkSession, d: str) -> DataFrame:
     """General ledger of CO-NORD for 2024 with running balances per account."""
     return L.general_ledger(_lines(spark, d), COMPANY, "2024-01-01", "2024-12-31")
@@ -197,6 +227,29 @@ FROM {_DL} l GROUP BY move_id
 HAVING sum(debit) <> sum(credit) OR count(*) FILTER (WHERE debit > 0 AND credit > 0) > 0
 """
 
+LEDGER_CONSISTENCY_SQL = f"""
+WITH l AS (SELECT * FROM {_DL} l WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND status IN ('accounted', 'daybook')),
+opening AS (SELECT DISTINCT move_id FROM l WHERE journal = 'AN'),
+o AS (SELECT *, lower(trim(journal)) AS j, lower(trim(origin)) AS o FROM l WHERE move_id NOT IN (SELECT move_id FROM opening))
+SELECT DISTINCT move_id, 'no_currency' AS problem FROM l WHERE currency IS NULL
+UNION ALL SELECT move_id, 'no_amount' FROM l GROUP BY move_id HAVING bool_and(coalesce(debit, 0) = 0 AND coalesce(credit, 0) = 0)
+UNION ALL SELECT move_id, 'unbalanced' FROM o GROUP BY move_id HAVING coalesce(sum(debit), 0) <> coalesce(sum(credit), 0)
+UNION ALL SELECT DISTINCT move_id, 'empty_line' FROM o
+  WHERE coalesce(debit, 0) = 0 AND coalesce(credit, 0) = 0 AND coalesce(currency_amount, 0) = 0
+UNION ALL SELECT DISTINCT move_id, 'cutoff_dates' FROM o WHERE (cutoff_start IS NULL) <> (cutoff_end IS NULL) OR cutoff_start > cutoff_end
+UNION ALL SELECT move_id, 'partners' FROM o GROUP BY move_id HAVING count(DISTINCT partner_id) > 1
+UNION ALL SELECT move_id, 'companies' FROM o GROUP BY move_id HAVING count(DISTINCT company) > 1
+UNION ALL SELECT DISTINCT a.move_id, 'duplicate_origin' FROM o a JOIN o b USING (j, partner_id, o) WHERE a.move_id <> b.move_id AND a.o <> '' AND a.j <> ''
+"""
+
+LEDGER_EXPORT_INCREMENTAL_SQL = f"""
+WITH l AS (SELECT * FROM {_DL} l WHERE status IN ('accounted', 'daybook')),
+m AS (SELECT move_id, CASE WHEN bool_and(date IS NOT NULL AND created_at IS NOT NULL)
+        THEN last_day(max(greatest(date, CAST(created_at AS DATE)))) END AS due FROM l GROUP BY move_id)
+SELECT greatest(due, DATE '2022-01-31') AS export_date, company, journal, move_id, line_id, date, account, partner_id, debit, credit
+FROM l JOIN m USING (move_id) WHERE due <= DATE '2024-12-31'
+"""
+
 GENERAL_LEDGER_SQL = f"""
 SELECT account, date, move_id, line_id, partner_id, origin, debit, credit,
        sum(debit - credit) OVER (PARTITION BY account ORDER BY date, move_id, line_id
