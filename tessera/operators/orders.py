@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.decimals import MONEY, QTY, share_of
+from tessera.functions.decimals import MONEY, QTY, drop_digits, exact_product, ratio, share_of
 from tessera.operators.lookups import rate_to_company
 from tessera.operators.ranking import global_row_number, global_running_sums
 
@@ -34,27 +34,25 @@ def net_price() -> Column:
     )
 
 
-def line_gross(quantity: Column | None = None) -> Column:
-    """Exact ``quantity x net price`` (quantity defaults to the line's qty).
+AMOUNT_PLACES = 14
 
-    Operands are cast to narrow decimals first so that Spark keeps every
-    digit of the product (wide operands would be cut to 6 places before the
-    final half-up rounding).
+
+def line_units(quantity: Column | None = None) -> Column:
+    """Exact ``quantity x net price`` (quantity defaults to the line's qty) as a whole number of 10^-14.
+
+    Whole numbers keep every digit; the product of wide decimals would be cut
+    to 6 places before it is rounded.
     """
-    q = (F.col("qty") if quantity is None else quantity).cast("decimal(12,4)")
-    p = F.col("price").cast("decimal(14,4)")
-    d = F.col("discount").cast("decimal(12,4)")
-    return (
-        F.when(F.col("discount_type") == "percent", q * p * (F.lit(100) - d).cast("decimal(8,4)") / F.lit(100))
-        .when(F.col("discount_type") == "fixed", q * (p - d).cast("decimal(14,4)"))
-        .otherwise(q * p)
-        .cast("decimal(30,14)")
-    )
+    q, p, d = ((c * 10000).cast("decimal(20,0)") for c in (F.col("qty") if quantity is None else quantity, F.col("price"), F.coalesce("discount", F.lit(0))))
+    p = p.cast("decimal(17,0)")
+    percent = q * p * (1000000 - d).cast("decimal(10,0)")
+    fixed = q * F.when(F.col("discount_type") == "fixed", p - d).otherwise(p).cast("decimal(17,0)") * 1000000
+    return F.when(F.col("discount_type") == "percent", percent).otherwise(fixed)
 
 
 def line_ex_tax(quantity: Column | None = None) -> Column:
     """round_half_up(qty x net price, 2)."""
-    return F.round(line_gross(quantity), 2)
+    return (drop_digits(line_units(quantity), AMOUNT_PLACES - 2) / 100).cast(MONEY)
 
 
 def normal_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
@@ -158,7 +156,7 @@ def margins(lines: DataFrame) -> DataFrame:
     """Margin of sale order lines with a positive cost, as a share of revenue and of cost."""
     nl = normal_lines(lines, (F.col("order_kind") == "sale") & F.col("cost").isNotNull() & (F.col("cost") > 0))
     rev = line_ex_tax()
-    cost_total = F.round(F.col("cost").cast("decimal(14,4)") * F.col("qty").cast("decimal(12,4)"), 2)
+    cost_total = F.round(exact_product("cost", "qty"), 2)
     out = nl.select("order_id", "sequence", "partner_id", "status", "order_date", "qty", rev.alias("revenue"), cost_total.alias("cost_total"))
     m = F.col("revenue") - F.col("cost_total")
     return out.select(
@@ -179,7 +177,7 @@ def customer_sales(lines: DataFrame, start: str, end: str) -> DataFrame:
     rate = F.when(
         F.col("cost").isNotNull() & (F.col("cost") > 0),
         F.when(line_ex_tax() == 0, F.lit(0)).otherwise(
-            F.round(F.lit(100) * (line_ex_tax() - F.round(F.col("cost").cast("decimal(14,4)") * F.col("qty").cast("decimal(12,4)"), 2)) / line_ex_tax(), 2)
+            F.round(F.lit(100) * (line_ex_tax() - F.round(exact_product("cost", "qty"), 2)) / line_ex_tax(), 2)
         ),
     )
     agg = sel.groupBy("partner_id").agg(
@@ -291,7 +289,7 @@ def abc_analysis(facts: DataFrame, classes: Sequence[tuple[str, int, int]] = ABC
     def share(c: str, total) -> Column:
         if total == 0:
             return F.lit(0).cast("decimal(10,3)")
-        return F.round(F.lit(100) * F.col(c) / F.lit(total), 3).cast("decimal(10,3)")
+        return ratio(100 * F.col(c), F.lit(total), 3, 4, 4).cast("decimal(10,3)")
 
     per = per.withColumn("qty_share", share("qty", tq)).withColumn("worth_share", share("worth", tw))
     run = global_running_sums(
@@ -327,7 +325,7 @@ def credit_exposure(ledger_lines: DataFrame, order_lines: DataFrame, partners: D
     )
     ol = normal_lines(order_lines, (F.col("order_kind") == "sale") & (F.col("status") == "confirmed") & (F.col("qty") > F.coalesce(F.col("invoiced_qty"), F.lit(0)))
     )
-    open_amt = F.round(line_gross(F.col("qty") - F.coalesce(F.col("invoiced_qty"), F.lit(0))) * (F.lit(1) + F.col("tax_rate")), 2)
+    open_amt = (drop_digits(line_units(F.col("qty") - F.coalesce(F.col("invoiced_qty"), F.lit(0))) * (10000 + F.col("tax_rate") * 10000).cast("decimal(10,0)"), AMOUNT_PLACES + 2) / 100).cast(MONEY)
     orders = ol.groupBy("partner_id", "company").agg(F.sum(open_amt).alias("uninvoiced"))
     customers = partners.filter(F.col("is_customer")).select("partner_id", "credit_limit")
     j = led.join(orders, ["partner_id", "company"], "full").join(customers, "partner_id", "inner")

@@ -8,12 +8,14 @@ either broadcast or turned into CASE chains; fact rows never meet each other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.decimals import QTY
-from tessera.operators.hierarchy import hierarchy_closure
+from tessera.session import cut_lineage
 
 
 def convert_units(df: DataFrame, conversions: DataFrame, qty: str, from_unit: str, to_unit: str) -> DataFrame:
@@ -113,39 +115,54 @@ def apply_price_list(lines: DataFrame, line_key: Sequence[str], partner_lists: D
     return j.select(*key, "partner_id", "product", "qty", "base_price", "list", F.col("_w.r_min").alias("rule_min_qty"), final.cast("decimal(20,4)").alias("list_price"))
 
 
-def apply_pricing_rules(df: DataFrame, criteria: Sequence[tuple[str, str, Sequence[float]]], results: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+def apply_pricing_rules(df: DataFrame, criteria: Sequence[tuple[str, str]], grid: Sequence[tuple[Sequence, dict]], results: Sequence[tuple[str, str]]) -> DataFrame:
     """Fill fields from a pricing grid.
 
-    ``criteria``: (column, operator '<', '>' or '=', thresholds); for each
-    criterion the nearest threshold that the strict comparison passes is
-    chosen (for '>' the largest threshold below the value, for '<' the
-    smallest above, for '=' an equal one).  ``results``: (field, one SQL
-    expression per grid cell, in the order of the first criterion's
-    thresholds, may read earlier fields and ``t0`` .. the chosen thresholds).
+    ``criteria``: up to four (column, operator), the operator ``>``, ``<`` or
+    ``=`` comparing the column with a threshold.  ``grid``: rows of one
+    threshold per criterion and named parameters.  Of the grid rows that meet
+    all criteria, those with the nearest threshold of the last criterion win,
+    among them those nearest in the criterion before, and so on; then the first
+    in the grid.  Criteria after the last column with a value don't count.
+    ``results``: (field, SQL expression), which may read the row's parameters
+    and fields filled before it.  ``grid_row`` is the row chosen, from 0;
+    without one the fields are null.
     """
-    out = df
-    for i, (col, op, th) in enumerate(criteria):
-        chosen = F.lit(None).cast("double")
-        ordered = sorted(th) if op == ">" else sorted(th, reverse=True)
-        for t in ordered:
-            passes = (F.col(col) > t) if op == ">" else (F.col(col) < t) if op == "<" else (F.col(col) == t)
-            chosen = F.when(passes, F.lit(float(t))).otherwise(chosen)
-        out = out.withColumn(f"t{i}", chosen)
-    first_th = sorted(criteria[0][2])
-    for field, exprs in results:
-        val = F.lit(None)
-        for t, e in zip(first_th, exprs):
-            val = F.when(F.col("t0") == float(t), F.expr(e)).otherwise(val)
-        out = out.withColumn(field, val)
-    return out
+
+    def passes(k: int, threshold: object) -> Column:
+        value, operator = F.col(criteria[k][0]), criteria[k][1]
+        return value > threshold if operator == ">" else value < threshold if operator == "<" else value == threshold
+
+    chosen = F.lit(None).cast("int")
+    for used in range(1, len(criteria) + 1):  # the first ``used`` criteria have the say
+        order = list(range(len(grid)))
+        for k in range(used):
+            if criteria[k][1] != "=":
+                order.sort(key=lambda i: grid[i][0][k], reverse=criteria[k][1] == ">")
+        pick = [F.when(reduce(and_, [passes(k, grid[i][0][k]) for k in range(used)]), F.lit(i)) for i in order]
+        chosen = F.when(F.col(criteria[used - 1][0]).isNotNull(), F.coalesce(*pick)).otherwise(chosen)
+    out = df.withColumn("grid_row", chosen)
+    names = list(dict.fromkeys(name for _, parameters in grid for name in parameters))
+    for name in names:
+        out = out.withColumn(name, F.get(F.array(*[F.lit(parameters.get(name)) for _, parameters in grid]), F.col("grid_row")))
+    for field, expression in results:
+        out = out.withColumn(field, F.when(F.col("grid_row").isNotNull(), F.expr(expression)))
+    return out.drop(*names)
 
 
 def inherit_from_ancestor(nodes: DataFrame, value: str, node: str = "node", parent: str = "parent") -> DataFrame:
-    """Each node with the value of its nearest ancestor (itself included) that has one, and that ancestor."""
-    closure = hierarchy_closure(nodes.select(F.col(node).alias("account"), F.col(parent).alias("parent")))
-    vals = nodes.select(F.col(node).alias("ancestor"), F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    j = closure.filter(~F.col("in_cycle")).join(vals, "ancestor")
-    best = j.groupBy("account").agg(F.min_by(F.struct("_v", "ancestor"), "depth").alias("w"))
-    return nodes.select(node).join(best.withColumnRenamed("account", node), node, "left").select(
-        node, F.col("w._v").alias(value), F.col("w.ancestor").alias("from_node")
-    )
+    """Each node with the value of its nearest ancestor (itself included) that has one, and that ancestor.
+
+    Every round doubles the number of ancestors looked at, so a chain of a
+    million nodes takes about twenty.  Nodes whose chain ends or goes in a
+    circle without a value get none.
+    """
+    own = nodes.dropDuplicates([node]).select(F.col(node).alias("node"), F.col(value).alias("value"), F.when(F.col(value).isNotNull(), F.col(node)).alias("source"), F.col(parent).alias("next"))
+    state = cut_lineage(own.withColumn("next", F.when(F.col("value").isNull(), F.col("next"))))
+    looked_at, total = 1, state.count()
+    while looked_at <= total and not state.filter("next is not null").isEmpty():
+        above = state.select(F.col("node").alias("next"), F.col("value").alias("value2"), F.col("source").alias("source2"), F.col("next").alias("next2"))
+        waiting = state.filter("next is not null").join(above, "next", "left").select("node", F.col("value2").alias("value"), F.col("source2").alias("source"), F.col("next2").alias("next"))
+        state = cut_lineage(state.filter("next is null").union(waiting))
+        looked_at *= 2
+    return state.select(F.col("node").alias(node), F.col("value").alias(value), F.col("source").alias("from_node"))

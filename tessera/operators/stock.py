@@ -11,14 +11,19 @@ so ordered per-product work uses the skew-safe ``keyed_running`` helper.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.decimals import MONEY, QTY
+from tessera.functions.decimals import MONEY, QTY, exact_product, ratio
+from tessera.operators.costing import running_average
 from tessera.operators.hierarchy import path_prefixes
 from tessera.operators.ledger import in_years
 from tessera.operators.ranking import keyed_running
+from tessera.session import cut_lineage
 
 VIRTUAL = ["SUPPLIERS", "CUSTOMERS", "INVENTORY_LOSS", "PRODUCTION"]
 
@@ -145,79 +150,21 @@ def stock_availability(moves: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
-def _average_fold():
-    """Moving-average fold over many (product, segment) units at once, as a closure shipped by value.
-
-    Rows arrive grouped by a hash bucket; each unit restarts from its own
-    start quantity with a zero average and folds its rows in (date, line) order.
-    """
-
-    def fold(pdf):
-        from decimal import ROUND_HALF_UP, Decimal
-
-        import pandas as pd
-
-        step = Decimal(1).scaleb(-4)
-        pdf = pdf.sort_values(["product", "segment", "date", "line_id"], kind="mergesort")
-        out_q, out_a = [], []
-        unit, q, avg = None, Decimal(0), Decimal(0)
-        for prod, seg, start, is_rec, qty, price in zip(pdf["product"], pdf["segment"], pdf["q_start"], pdf["is_receipt"], pdf["qty"], pdf["unit_price"]):
-            if (prod, seg) != unit:
-                unit, q, avg = (prod, seg), Decimal(start), Decimal(0)
-            qty = Decimal(qty)
-            if is_rec:
-                new_q = q + qty
-                if new_q != 0:
-                    avg = ((avg * q + Decimal(price) * qty) / new_q).quantize(step, rounding=ROUND_HALF_UP)
-                q = new_q
-            else:
-                q = q - qty
-            out_q.append(q)
-            out_a.append(avg)
-        return pd.DataFrame(
-            {"product": pdf["product"].values, "line_id": pdf["line_id"].values, "date": pdf["date"].values, "qty_after": out_q, "avg_after": out_a}
-        )
-
-    return fold
-
-
 def moving_average_cost(moves: DataFrame) -> DataFrame:
-    """Running weighted average unit cost per product, updated on every receipt in date order.
-
-    The update rounds at every step, so it is a sequential fold.  A receipt
-    into empty stock resets the average (it no longer depends on earlier
-    rows), so the history is cut into segments at those points with the
-    skew-safe running sum, and each (product, segment) folds independently in
-    ``applyInPandas``; units are grouped into hash buckets so one Python call
-    handles many of them.
-    """
+    """Running weighted average unit cost per product, updated on every receipt in date order."""
     dm = distinct_moves(moves, (F.col("status") == "realized") & (receipt() | issue()))
-    base = dm.select(
-        "product", "line_id", "date", "qty", "unit_price", receipt().alias("is_receipt"),
-        F.when(receipt(), F.col("qty")).otherwise(-F.col("qty")).alias("delta"),
-    )
-    order = [F.col("date"), F.col("line_id")]
-    q = keyed_running(base, ["product"], order, {"q_after": "delta"})
-    q = q.withColumn("q_before", F.col("q_after") - F.col("delta"))
-    reset = F.when(F.col("is_receipt") & (F.col("q_before") == 0) & (F.col("qty") != 0), 1).otherwise(0)
-    seg = keyed_running(q.withColumn("reset", reset), ["product"], order, {"segment": "reset"})
-    seg = seg.withColumn("q_start", F.first("q_before").over(Window.partitionBy("product", "segment").orderBy(*order)))
-    schema = "product string, line_id bigint, date date, qty_after decimal(20,4), avg_after decimal(20,4)"
-    buckets = 4 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    units = seg.select("product", "segment", "line_id", "date", "qty", "unit_price", "is_receipt", "q_start")
-    units = units.withColumn("_bucket", F.abs(F.xxhash64("product", "segment")) % buckets)
-    return units.groupBy("_bucket").applyInPandas(_average_fold(), schema)
+    qty = F.coalesce("qty", F.lit(0)).cast(QTY)
+    price = F.when(receipt(), F.coalesce("unit_price", F.lit(0)).cast(QTY))
+    return running_average(dm.select("product", "line_id", "date", F.when(receipt(), qty).otherwise(-qty).cast(QTY).alias("delta"), price.alias("price")))
 
 
 def weighted_average_price(moves: DataFrame) -> DataFrame:
     """Quantity-weighted average price of realized receipts per product."""
     rec = distinct_moves(moves, (F.col("status") == "realized") & receipt())
-    agg = rec.groupBy("product").agg(
-        F.sum(F.col("unit_price").cast("decimal(14,4)") * F.col("qty").cast("decimal(12,4)")).alias("v"), F.sum("qty").alias("q")
-    )
+    agg = rec.groupBy("product").agg(F.sum(exact_product("unit_price", "qty")).alias("v"), F.sum("qty").alias("q"))
     return agg.select(
         "product", F.col("q").cast(QTY).alias("received_qty"),
-        F.when(F.col("q") == 0, F.lit(0)).otherwise(F.round(F.col("v") / F.col("q"), 4)).cast(QTY).alias("wap"),
+        F.when(F.col("q") == 0, F.lit(0)).otherwise(ratio("v", "q", 4, 8, 4)).cast(QTY).alias("wap"),
     )
 
 
@@ -234,7 +181,7 @@ def stock_valuation(moves: DataFrame, products: DataFrame, as_of: str) -> DataFr
     price = F.coalesce(F.col("last_price"), F.col("cost_price"))
     return j.select(
         "product", "location", F.col("qty").cast(QTY).alias("qty"), price.cast(QTY).alias("price"),
-        F.round(F.col("qty").cast("decimal(20,4)") * price.cast("decimal(14,4)"), 2).cast(MONEY).alias("value"),
+        F.round(exact_product(price, "qty"), 2).cast(MONEY).alias("value"),
     )
 
 
@@ -333,11 +280,11 @@ def supplier_rating(moves: DataFrame) -> DataFrame:
     per = rec.groupBy("partner_id", "product").agg(
         F.sum("qty").alias("received"), F.sum(F.when(F.col("conforming"), F.col("qty")).otherwise(0)).alias("ok")
     ).filter(F.col("received") > 0)
-    per = per.withColumn("prating", F.round(F.lit(5) * F.col("ok") / F.col("received"), 2))
+    per = per.withColumn("prating", ratio(5 * F.col("ok"), "received", 2, 4, 4))
     sup = per.groupBy("partner_id").agg(
         F.sum(F.col("prating") * F.col("received")).alias("w"), F.sum("received").alias("received")
     )
-    rating = F.round(F.col("w") / F.col("received"), 2)
+    rating = ratio("w", "received", 2, 6, 4)
     return sup.select(
         "partner_id", F.col("received").cast(QTY).alias("received"), rating.cast("decimal(10,2)").alias("rating"),
         (F.round(rating * 2, 0) / 2).cast("decimal(10,1)").alias("stars"),
@@ -384,81 +331,85 @@ def lot_links(moves: DataFrame) -> DataFrame:
 def trace_lots(links: DataFrame) -> DataFrame:
     """Root ancestor lots of every lot that has parents (a lot may have several parents).
 
-    One recursive query walks the parent edges, carrying the path so a cycle
-    stops; the roots are the ancestors reached that have no parent.
+    Each round goes one link up from the pairs found last.  A lot and an
+    ancestor are kept once, by however many ways they are linked, so the search
+    also ends where links form a circle.
     """
-    import uuid
-
-    spark = links.sparkSession
-    view = f"_lot_links_{uuid.uuid4().hex}"
-    links.createOrReplaceTempView(view)
-    anc = spark.sql(
-        f"""
-        WITH RECURSIVE up(lot, ancestor, path) AS (
-          SELECT child, parent, array(child, parent) FROM {view}
-          UNION ALL
-          SELECT u.lot, l.parent, concat(u.path, array(l.parent))
-          FROM up u JOIN {view} l ON l.child = u.ancestor
-          WHERE NOT array_contains(u.path, l.parent)
-        )
-        SELECT DISTINCT lot, ancestor FROM up
-        """
-    )
-    has_parent = links.select(F.col("child").alias("ancestor")).distinct()
-    return anc.join(has_parent, "ancestor", "left_anti").select("lot", F.col("ancestor").alias("root_lot"))
-
-
-def _mrp_fold(as_of: str):
-    """Planning fold over the products of one hash bucket, as a closure shipped by value."""
-
-    def plan(pdf):
-        import datetime as dt
-        import math
-        from decimal import Decimal
-
-        import pandas as pd
-
-        start = dt.date.fromisoformat(as_of)
-        out = []
-        for _, g in pdf.sort_values(["product", "date", "kind", "ref"], kind="mergesort").groupby("product", sort=False):
-            first = g.iloc[0]
-            stock = Decimal(first["start"])
-            min_q, reorder, sup_min = Decimal(first["min_qty"]), Decimal(first["reorder_qty"]), Decimal(first["supplier_min_qty"])
-            multiple, lead = Decimal(first["purchase_multiple"]), int(first["lead_time_days"])
-
-            def propose(need, stock):
-                if stock >= min_q:
-                    return stock
-                q = max(min_q - stock, reorder, sup_min)
-                if multiple > 0:
-                    q = Decimal(math.ceil(q / multiple)) * multiple
-                if q <= 0:
-                    return stock
-                stock += q
-                out.append((first["product"], need, max(need - dt.timedelta(days=lead), start), q, stock))
-                return stock
-
-            stock = propose(start, stock)
-            for d, change in zip(g["date"], g["change"]):
-                if change is None or pd.isna(change):
-                    continue
-                stock += Decimal(change)
-                stock = propose(max(d, start), stock)
-        return pd.DataFrame(out, columns=["product", "need_date", "order_date", "qty", "projected_after"])
-
-    return plan
-
-
-def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
+    up = cut_lineage(links.select(F.col("child").alias("lot"), F.col("parent").alias("ancestor")).filter("lot != ancestor").distinct())
+    steps = up.select(F.col("lot").alias("ancestor"), F.col("ancestor").alias("further"))
+    found = latest = up
+    while True:
+        reached = latest.join(steps, "ancestor").select("lot", F.col("further").alias("ancestor")).filter("lot != ancestor").distinct()
+        latest = cut_lineage(reached.join(found, ["lot", "ancestor"], "left_anti"))
+        if latest.isEmpty():
+            break
+        found = found.union(latest)
+    return found.join(up.select(F.col("lot").alias("ancestor")).distinct(), "ancestor", "left_anti").select("lot", F.col("ancestor").alias("root_lot"))
+
+
+PROPOSALS = "product string, need_date date, order_date date, qty decimal(20,4), projected_after decimal(20,4)"
+
+
+class _Plan:
+    """Projected stock of one product and the purchases proposed for it."""
+
+    def __init__(self, first: dict, as_of: dt.date, window_days: int) -> None:
+        self.product, self.stock, self.today, self.window = first["product"], first["start"], as_of, window_days
+        self.least, self.multiple, self.lead = first["min_qty"], first["purchase_multiple"], dt.timedelta(days=first["lead_time_days"])
+        self.batch = max(first["reorder_qty"], first["supplier_min_qty"])
+        self.proposals: list[list] = []
+
+    def change(self, day: dt.date, qty: Decimal | None) -> None:
+        self.stock += qty or 0
+        if self.stock >= self.least:
+            return
+        need = max(self.least - self.stock, self.batch)
+        if self.multiple > 0:
+            whole, rest = divmod(need, self.multiple)
+            need = (whole + (rest > 0)) * self.multiple
+        if need <= 0:
+            return
+        self.stock += need
+        order = max(day - self.lead, self.today)
+        if self.proposals and (order - self.proposals[-1][2]).days < self.window:
+            self.proposals[-1][3] += need
+            self.proposals[-1][4] = self.stock
+        else:
+            self.proposals.append([self.product, day, order, need, self.stock])
+
+
+def _planned(as_of: str, window_days: int):
+    """Plans the products of a partition one after the other; rows come sorted by product and date."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plan, today = None, dt.date.fromisoformat(as_of)
+        for frame in frames:
+            done = []
+            for row in frame.to_dict("records"):
+                if plan is None or row["product"] != plan.product:
+                    done += plan.proposals if plan else []
+                    plan = _Plan(row, today, window_days)
+                plan.change(row["date"], row["change"])
+            yield pd.DataFrame(done, columns=["product", "need_date", "order_date", "qty", "projected_after"])
+        if plan:
+            yield pd.DataFrame(plan.proposals, columns=["product", "need_date", "order_date", "qty", "projected_after"])
+
+    return run
+
+
+def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of: str, window_days: int = 1) -> DataFrame:
     """Purchase proposals whenever projected stock falls below the product's minimum.
 
     Projection = current stock + planned receipts - planned deliveries + open
     purchase quantities - open sale quantities, in date order (past-dated
     events count at ``as_of``).  A proposal covers max(shortfall, reorder
     quantity, supplier minimum), rounded up to the purchase multiple, ordered
-    lead time before it is needed but not before ``as_of``; projection
-    continues with it, so later shortfalls get their own proposals.  Each
-    product folds its own events in ``applyInPandas``, many products per call.
+    lead time before it is needed but not before ``as_of``.  Projection
+    continues with it; a later shortfall to be ordered less than
+    ``window_days`` after the last proposal is added to that one; by default
+    that is one to be ordered on the same day (0: never added).
+    Products are planned one after the other over sorted partitions, so a task
+    holds one product's proposals and a batch of its events.
     """
     a = F.lit(as_of).cast("date")
     start = product_stock(moves, as_of).select("product", F.col("real").alias("start"))
@@ -477,10 +428,29 @@ def mrp_run(moves: DataFrame, order_lines: DataFrame, products: DataFrame, as_of
     )
     seeds = rules.select("product", a.alias("date"), F.lit(-1).alias("kind"), F.lit("").alias("ref"), F.lit(None).cast("decimal(21,4)").alias("change"))
     j = events.unionByName(seeds).join(rules, "product").join(start, "product", "left").withColumn("start", F.coalesce(F.col("start"), F.lit(0)))
-    schema = "product string, need_date date, order_date date, qty decimal(20,4), projected_after decimal(20,4)"
-    buckets = 4 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    j = j.withColumn("_bucket", F.abs(F.xxhash64("product")) % buckets)
-    return j.groupBy("_bucket").applyInPandas(_mrp_fold(as_of), schema)
+    names = ["start", "min_qty", "reorder_qty", "supplier_min_qty", "purchase_multiple"]
+    typed = j.withColumns({n: F.coalesce(F.col(n), F.lit(0)).cast(QTY) for n in names} | {"change": F.col("change").cast(QTY), "lead_time_days": F.coalesce("lead_time_days", F.lit(0))})
+    return typed.repartition("product").sortWithinPartitions("product", "date", "kind", "ref").mapInPandas(_planned(as_of, window_days), PROPOSALS)
+
+
+def replenishment_orders(proposals: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Draft purchase orders for proposals of ``mrp_run``, and the proposals that nobody supplies, with a reason.
+
+    A product goes to the supplier with its latest dated offer, among equals
+    the cheapest, then the smallest partner_id; a supplier's proposals of one
+    order date form one order.  ``offers``: partner_id, product, order_date,
+    price.
+    """
+    rank = F.struct(F.datediff(F.lit("1970-01-01").cast("date"), "order_date"), "price", "partner_id")
+    best = offers.filter("order_date is not null and price is not null").groupBy("product").agg(F.min_by(F.struct("partner_id", "price"), rank).alias("offer"))
+    found = proposals.join(best, "product", "left")
+    amount = F.round(exact_product("offer.price", "qty"), 2).cast(MONEY)
+    lines = found.filter("offer is not null").select(
+        "offer.partner_id", "order_date", "product", F.col("need_date").alias("needed_date"), "qty", F.col("offer.price").cast(QTY).alias("price"), amount.alias("amount")
+    )
+    total = F.sum("amount").over(Window.partitionBy("partner_id", "order_date")).cast(MONEY)
+    unsupplied = found.filter("offer is null").select(*proposals.columns, F.lit("no supplier offers this product").alias("reason"))
+    return lines.withColumn("order_total", total), unsupplied
 
 
 # Member states of the European Union (ISO-2), for intra-area trade declarations.
