@@ -139,9 +139,11 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
     rows = cut_lineage(rows.withColumn("code", F.monotonically_increasing_id()))
     norm = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda s, x: s + x * x))
     wide = rows.filter("usable").withColumn("wide", F.transform("embedding", lambda x: x.cast("double")))
+    largest = F.array_max(F.transform("wide", lambda x: F.abs(x)))  # squares of very large or small components would leave the range of doubles
+    wide = wide.withColumn("largest", largest).withColumn("wide", F.transform("wide", lambda x: x / F.col("largest")))
     unit = wide.withColumn("norm", norm).select("code", F.concat_ws("/", "label", F.size("wide")).alias("label"), F.size("wide").alias("length"), F.transform("wide", lambda x: x / F.col("norm")).alias("vector"))
     found = None
-    for (length,) in unit.select("length").distinct().collect():
+    for (length, _) in unit.groupBy("length").count().filter("count > 1").collect():
         part = _links_of(unit.filter(F.col("length") == length), length, min_cosine)
         found = part if found is None else found.union(part)
     if found is None:

@@ -239,3 +239,13 @@ def test_notices_in_file_headers(spark):
     ]
     found = {r["doc_id"]: (r["labels"], r["score"] > 0.99) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: ("gpl,gpl-3.0", True), 2: ("gpl,gpl-2.0", True), 3: ("gpl,gpl-2.0", True), 4: ("gpl,gpl-3.0", True), 5: ("gpl,lgpl", True)}
+
+
+def test_single_and_extreme_vectors(spark):
+    schema = "vec_id long, embedding array<double>, label int"
+    alone = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0, 3.0], 1), (3, None, 1)]
+    assert sorted(map(tuple, embeddings.near_duplicate_vectors(spark.createDataFrame(alone, schema)).collect())) == [(i, 0, i, True) for i in (1, 2, 3)]
+    extreme = [(i, [x * k for k in (1.0, 2.0, 3.0)], 1) for i, x in enumerate([1e-200, 1e200, 1.0, 1e-310])] + [(9, [3.0, -1.0, 0.5], 1)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(extreme, schema)).collect()
+    assert sorted(map(tuple, found)) == [(0, 3, 0, True), (1, 3, 0, False), (2, 3, 0, False), (3, 3, 0, False), (9, 0, 9, True)]
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
