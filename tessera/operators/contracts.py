@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +33,42 @@ def bill_contracts(lines: DataFrame, year: int, periods_per_year: int = 12) -> D
     )
 
 
+def _in_force(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Contract line in force for each usage row; rows come sorted by partner, product and date, contract lines first.
+
+    Lines that have started wait on a stack.  One that has ended can be taken
+    off for good as soon as it is on top, so each is looked at once.
+    """
+    key, started = None, []
+    for frame in frames:
+        found = []
+        for partner, product, date, end, contract, line, usage, qty in frame.itertuples(index=False):
+            if (partner, product) != key:
+                key, started = (partner, product), []
+            if pd.isna(usage):
+                started.append((end, contract, line))
+                continue
+            while started and not pd.isna(started[-1][0]) and started[-1][0] < date:
+                started.pop()
+            contract, line = started[-1][1:] if started else (None, None)
+            found.append((contract, line, partner, product, qty))
+        yield pd.DataFrame(found, columns=["contract_id", "line_id", "partner_id", "product", "qty"]).astype({"contract_id": "Int64", "line_id": "Int64", "partner_id": "Int64"})
+
+
 def bill_usage(usage: DataFrame, lines: DataFrame) -> DataFrame:
     """Usage summed on the contract line in force (same partner and product, date within validity).
 
     With several lines in force the one started last wins.  Unmatched usage
-    is returned per (partner, product) with ``matched`` false.
+    is returned per (partner, product) with ``matched`` false.  The work for a
+    partner and product grows with its rows, however many lines it has.
     """
-    cand = usage.alias("u").join(
-        lines.alias("l"),
-        (F.col("u.partner_id") == F.col("l.partner_id")) & (F.col("u.product") == F.col("l.product"))
-        & (F.col("u.date") >= F.col("l.start")) & (F.col("u.date") <= F.col("l.end")),
-        "left",
-    )
-    best = cand.groupBy("u.usage_id").agg(
-        F.max_by(F.struct(F.col("l.contract_id").alias("contract_id"), F.col("l.line_id").alias("line_id")), F.struct(F.col("l.start"), F.col("l.contract_id"), F.col("l.line_id"))).alias("w")
-    )
-    tagged = usage.join(best, "usage_id").select("usage_id", "partner_id", "product", "qty", F.col("w.contract_id").alias("contract_id"), F.col("w.line_id").alias("line_id"))
+    columns = ["partner_id", "product", "date", "end", "contract_id", "line_id", "usage_id", "qty"]
+    none = F.lit(None).cast("bigint")
+    offers = lines.filter("start is not null").select("partner_id", "product", F.col("start").alias("date"), "end", F.col("contract_id").cast("bigint"), F.col("line_id").cast("bigint"), none.alias("usage_id"), F.lit(None).cast("decimal(20,4)").alias("qty"))
+    used = usage.dropDuplicates(["usage_id"]).select("partner_id", "product", "date", F.lit(None).cast("date").alias("end"), none.alias("contract_id"), none.alias("line_id"), F.col("usage_id").cast("bigint"), F.col("qty").cast("decimal(20,4)"))
+    order = ["partner_id", "product", "date", F.col("usage_id").isNotNull(), "contract_id", "line_id"]
+    rows = offers.union(used).select(columns).repartition("partner_id", "product").sortWithinPartitions(*order)
+    tagged = rows.mapInPandas(_in_force, "contract_id bigint, line_id bigint, partner_id bigint, product string, qty decimal(20,4)")
     agg = tagged.groupBy("contract_id", "line_id", "partner_id", "product").agg(F.sum("qty").alias("usage_qty"), F.count(F.lit(1)).alias("usage_rows"))
     return agg.withColumn("matched", F.col("contract_id").isNotNull())
 

@@ -359,32 +359,26 @@ def early_payment_discount(terms: DataFrame, invoices: DataFrame, rate: str = "0
     )
 
 
-def merge_documents(lines: DataFrame, statuses: Sequence[str] = ("draft",), kind: str = "sale") -> DataFrame:
-    """Groups of open orders that agree on partner, currency and company, as merge proposals.
+def merge_documents(lines: DataFrame, statuses: Sequence[str] = ("draft", "confirmed")) -> DataFrame:
+    """Open orders of one kind that agree on partner, currency, company and tax rates, as proposals to merge.
 
-    Per group: the surviving order (smallest id), all order ids and joined
-    references, and the header fields whose values differ (payment condition,
-    header discount), which block the merge.
+    One row per order: merged_order_id is the order it would become part of,
+    the one with the smallest id, which then bears the order numbers of all its
+    rows.  ``conflicts`` names header fields (payment condition, header
+    discount) whose values differ in the group, which blocks the merge.
     """
-    dl = distinct_order_lines(lines, (F.col("order_kind") == kind) & F.col("status").isin(list(statuses)))
-    headers = dl.groupBy("order_id").agg(
-        F.max("partner_id").alias("partner_id"), F.max("currency").alias("currency"), F.max("company").alias("company"),
-        F.max("order_number").alias("order_number"), F.max("payment_condition").alias("payment_condition"),
-        F.max(F.concat_ws(":", F.coalesce("header_discount_type", F.lit("")), F.coalesce(F.col("header_discount").cast("string"), F.lit("")))).alias("discount"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-    groups = headers.groupBy("partner_id", "currency", "company").agg(
-        F.min("order_id").alias("merged_order_id"),
-        F.array_sort(F.collect_list("order_id")).alias("order_ids"),
-        F.array_join(F.array_sort(F.collect_list("order_number")), ", ").alias("references"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct(F.coalesce("payment_condition", F.lit(""))).alias("_pc"),
-        F.count_distinct("discount").alias("_hd"),
-    ).filter(F.size("order_ids") >= 2)
-    conflicts = F.filter(
-        F.array(F.when(F.col("_pc") > 1, F.lit("payment_condition")), F.when(F.col("_hd") > 1, F.lit("header_discount"))), lambda c: c.isNotNull()
-    )
-    return groups.select(
-        "partner_id", "currency", "company", "merged_order_id", "order_ids", "references", "line_count",
-        conflicts.alias("conflicts"), (F.size(conflicts) == 0).alias("mergeable"),
-    )
+    dl = distinct_order_lines(lines, F.col("status").isin(list(statuses)))
+    discount = F.concat_ws(":", F.coalesce("header_discount_type", F.lit("")), F.coalesce(F.col("header_discount").cast("string"), F.lit("")))
+    rates = F.array_sort(F.collect_set(F.when(F.col("line_type") == "normal", F.col("tax_rate"))))  # a few per order
+    same = ["order_kind", "partner_id", "currency", "company"]
+    orders = dl.groupBy("order_id", *same).agg(
+        F.max("order_number").alias("order_number"), F.coalesce(F.max("payment_condition"), F.lit("")).alias("payment_condition"),
+        F.max(discount).alias("header_discount"), rates.cast("string").alias("tax_rates"), F.count(F.lit(1)).alias("line_count"),
+    ).filter("partner_id is not null and currency is not null and company is not null")
+    same.append("tax_rates")
+    blocks = [F.when(F.min(c) != F.max(c), F.lit(c)) for c in ("payment_condition", "header_discount")]
+    groups = orders.groupBy(*same).agg(F.min("order_id").alias("merged_order_id"), F.count(F.lit(1)).alias("order_count"), F.array_compact(F.array(*blocks)).alias("conflicts"))
+    found = orders.join(groups.filter("order_count > 1"), same)
+    return found.select("merged_order_id", "order_id", "order_number", *same, "line_count", "order_count", "conflicts", (F.size("conflicts") == 0).alias("mergeable"))
+
+

@@ -93,7 +93,7 @@ def apply_price_list(lines: DataFrame, line_key: Sequence[str], partner_lists: D
     general_discount)``, ``rules(list, product, category, min_qty, kind, amount)``.
     """
     key = list(line_key)
-    base = lines.join(F.broadcast(partner_lists), "partner_id", "left").join(F.broadcast(lists), "list", "left")
+    base = lines.join(partner_lists, "partner_id", "left").join(F.broadcast(lists), "list", "left")
     prod_rules = rules.filter(F.col("product").isNotNull()).select("list", "product", F.col("min_qty").alias("r_min"), "kind", "amount", F.lit(0).alias("scope"))
     cat_rules = rules.filter(F.col("product").isNull()).select("list", "category", F.col("min_qty").alias("r_min"), "kind", "amount", F.lit(1).alias("scope"))
     slim = base.select(*key, "list", "product", "category", "qty", "base_price")

@@ -58,8 +58,8 @@ def allocate_analytic(lines: DataFrame, templates: DataFrame) -> tuple[DataFrame
 
     ``templates``: ``account, axis, analytic_account, pct``.  Returns
     ``(analytic_lines, template_errors)``; a template whose axis does not total
-    100 is reported and not used.  Re-allocation reverses earlier lines:
-    pass them to ``reverse_analytic`` and union both.
+    100 is reported and not used.  See ``reallocate_analytic`` for lines that
+    have an allocation already.
     """
     totals = templates.groupBy("account", "axis").agg(F.sum("pct").alias("total"))
     errors = totals.filter(F.col("total") != 100)
@@ -74,9 +74,18 @@ def allocate_analytic(lines: DataFrame, templates: DataFrame) -> tuple[DataFrame
     return out, errors
 
 
-def reverse_analytic(analytic: DataFrame) -> DataFrame:
-    """Reversal of earlier analytic lines (same lines, opposite sign)."""
-    return analytic.withColumn("sign", -F.col("sign"))
+def reallocate_analytic(lines: DataFrame, templates: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Analytic lines to add to ``earlier`` ones so that ``lines`` stand allocated by ``templates``.
+
+    For each journal line given, the earlier allocation is reversed by lines of
+    the opposite sign and the new one follows.  Allocations that stay as they
+    are give no lines, so a second run adds nothing.
+    """
+    names = ["line_id", "move_id", "company", "journal", "date", "account", "axis", "analytic_account", "pct", "amount"]
+    new, _ = allocate_analytic(lines, templates)
+    old = earlier.join(lines.select("line_id").distinct(), "line_id", "left_semi")
+    signed = new.select(*names, "sign").union(old.select(*names, (-F.col("sign")).alias("sign")))
+    return signed.groupBy(*names).agg(F.sum("sign").cast("int").alias("sign")).filter("sign != 0")
 
 
 def analytic_balance(analytic: DataFrame, accounts: DataFrame, detail: bool = False) -> DataFrame:

@@ -461,27 +461,23 @@ EU_COUNTRIES = [
 
 
 def trade_declaration(moves: DataFrame, partners: DataFrame, products: DataFrame, home: str = "FR") -> DataFrame:
-    """Monthly intra-EU arrivals (regime 11) and dispatches (regime 21) per customs code and country.
+    """Intra-EU trade by month: one row per move, customs code and kind (goods or services).
 
-    The product category stands for the customs code; value is rounded to
-    whole euros and mass (for products counted in kg) rounded up.
+    Arrivals have regime 11, dispatches 21.  The product category stands for
+    the customs code; value is rounded to whole euros, and the mass of goods
+    counted in kg is rounded up.
     """
-    dm = distinct_moves(moves, (F.col("status") == "realized") & F.col("partner_id").isNotNull())
-    country = partners.select("partner_id", F.upper(F.trim("country")).alias("country"))
-    j = dm.join(country, "partner_id").filter(F.col("country").isin([c for c in EU_COUNTRIES if c != home]))
-    flow = F.when((F.col("from_location") == "SUPPLIERS") & is_internal("to_location"), F.lit("arrival")).when(
-        is_internal("from_location") & (F.col("to_location") == "CUSTOMERS"), F.lit("dispatch")
-    )
-    j = j.withColumn("flow", flow).filter(F.col("flow").isNotNull())
-    j = j.join(F.broadcast(products.select("product", F.col("category").alias("customs_code"), F.col("unit").alias("product_unit"))), "product", "left")
-    agg = j.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "flow", "customs_code", "country").agg(
-        F.sum(F.col("qty") * F.col("unit_price")).alias("value"),
-        F.sum(F.when(F.col("product_unit") == "kg", F.col("qty"))).alias("mass"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    flow = F.when((F.col("from_location") == "SUPPLIERS") & is_internal("to_location"), F.lit("arrival")).when(is_internal("from_location") & (F.col("to_location") == "CUSTOMERS"), F.lit("dispatch"))
+    dm = distinct_moves(moves, (F.col("status") == "realized") & F.col("partner_id").isNotNull()).withColumn("flow", flow).filter("flow is not null")
+    country = partners.groupBy("partner_id").agg(F.upper(F.trim(F.min("country"))).alias("country"))
+    j = dm.join(country.filter(F.col("country").isin([c for c in EU_COUNTRIES if c != home])), "partner_id")
+    kind = F.when(F.col("product_type") == "service", F.lit("services")).otherwise(F.lit("goods"))
+    j = j.join(products.select("product", F.col("category").alias("customs_code"), F.col("unit").alias("product_unit"), kind.alias("kind")), "product", "left")
+    per = j.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "move_id", "flow", F.coalesce("kind", F.lit("goods")).alias("kind"), "customs_code", "country")
+    agg = per.agg(F.sum(exact_product("unit_price", "qty")).alias("value"), F.sum(F.when((F.col("product_unit") == "kg") & (F.col("kind") == "goods"), F.col("qty"))).alias("mass"))
     return agg.select(
-        "month", "flow", "customs_code", "country", F.round("value", 0).cast("decimal(20,0)").alias("value"),
-        F.ceil("mass").cast("bigint").alias("mass"), F.when(F.col("flow") == "arrival", F.lit("11")).otherwise(F.lit("21")).alias("regime"), "lines",
+        "month", "move_id", "flow", "kind", "customs_code", "country", F.round("value", 0).cast("decimal(20,0)").alias("value"),
+        F.ceil("mass").cast("bigint").alias("mass"), F.when(F.col("flow") == "arrival", F.lit("11")).otherwise(F.lit("21")).alias("regime"),
     )
 
 

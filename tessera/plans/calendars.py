@@ -41,5 +41,5 @@ def working_time(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_documents(spark: SparkSession, d: str) -> DataFrame:
-    """Draft sale orders of the same partner, currency and company proposed for merging, with conflicts."""
+    """Open sale and purchase orders proposed for merging, with conflicts."""
     return O.merge_documents(load(spark, d, "order_lines"))

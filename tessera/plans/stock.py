@@ -88,7 +88,7 @@ def mrp_run(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trade_declaration(spark: SparkSession, d: str) -> DataFrame:
-    """Monthly intra-EU goods declaration."""
+    """Monthly intra-EU declaration of goods and services, move by move."""
     return S.trade_declaration(_mv(spark, d), load(spark, d, "partners"), load(spark, d, "products"))
 
 
