@@ -81,13 +81,13 @@ def payer_quality(incidents: DataFrame, as_of: str, weights: dict[str, float] =
     return scores.filter(F.col("score") > 0)
 
 
-def payment_rejects(statement: DataFrame, lines: DataFrame) -> DataFrame:
+def payment_rejects(rejects: DataFrame, lines: DataFrame) -> DataFrame:
     """(partner_id, kind, date) of every payment that the bank sent back, for ``payer_quality``.
 
     A statement line with a reject code is a reject of the customer whose
     journal lines have its reference as their origin.
     """
-    sent_back = statement.filter(F.trim("reject_code") != "").select(F.trim("reference").alias("origin"), F.col("operation_date").alias("date"), "file_name", "line_no")
+    sent_back = rejects.filter(F.trim("reject_code") != "").select(F.trim("reference").alias("origin"), F.col("operation_date").alias("date"), "file_name", "line_no")
     owners = lines.filter("partner_id is not null").groupBy(F.trim("origin").alias("origin")).agg(F.min("partner_id").alias("partner_id")).filter("origin != ''")
     return sent_back.join(owners, "origin").select("partner_id", F.lit("reject").alias("kind"), "date")
 

@@ -30,8 +30,8 @@ def payer_quality(spark: SparkSession, d: str) -> DataFrame:
     """Payer quality from the dunning run's reminders and the bank's payment rejects over the past year."""
     run = _dunning(spark, d).filter(F.col("level") > 0)
     incidents = run.select("partner_id", F.concat(F.lit("reminder_"), F.col("level")).alias("kind"), F.lit(AS_OF).cast("date").alias("date"))
-    statement = afb.import_afb120(load(spark, d, "bank_records"))["lines"]
-    return C.payer_quality(incidents.union(C.payment_rejects(statement, load(spark, d, "ledger_lines"))), AS_OF)
+    rejects = afb.import_afb120(load(spark, d, "bank_records"))["rejects"]
+    return C.payer_quality(incidents.union(C.payment_rejects(rejects, load(spark, d, "ledger_lines"))), AS_OF)
 
 
 def settle_residuals(spark: SparkSession, d: str) -> DataFrame:
