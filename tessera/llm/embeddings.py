@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,11 +137,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label"), F.coalesce(finite & F.col("label").isNotNull(), F.lit(False)).alias("usable"))
     rows = cut_lineage(rows.withColumn("code", F.monotonically_increasing_id()))
-    norm = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda s, x: s + x * x))
-    wide = rows.filter("usable").withColumn("wide", F.transform("embedding", lambda x: x.cast("double")))
-    largest = F.array_max(F.transform("wide", lambda x: F.abs(x)))  # squares of very large or small components would leave the range of doubles
-    wide = wide.withColumn("largest", largest).withColumn("wide", F.transform("wide", lambda x: x / F.col("largest")))
-    unit = wide.withColumn("norm", norm).select("code", F.concat_ws("/", "label", F.size("wide")).alias("label"), F.size("wide").alias("length"), F.transform("wide", lambda x: x / F.col("norm")).alias("vector"))
+    wide = rows.filter("usable").withColumn("wide", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))))
+    # by the largest component first: squares of very large or small ones would leave the range of doubles
+    scaled = Normalizer(p=float("inf"), inputCol="wide", outputCol="scaled").transform(wide)
+    vector = vector_to_array(F.col("unit"))
+    unit = Normalizer(p=2.0, inputCol="scaled", outputCol="unit").transform(scaled)
+    unit = unit.select("code", F.concat_ws("/", "label", F.size("embedding")).alias("label"), F.size("embedding").alias("length"), vector.alias("vector"))
     found = None
     for (length, _) in unit.groupBy("length").count().filter("count > 1").collect():
         part = _links_of(unit.filter(F.col("length") == length), length, min_cosine)
