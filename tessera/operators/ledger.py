@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.decimals import MONEY, money
+from tessera.functions.decimals import MONEY, money, ratio, share_of
 from tessera.operators.hierarchy import hierarchy_closure
 from tessera.operators.ranking import keyed_running
 
@@ -364,12 +364,15 @@ def late_interest(lines: DataFrame, as_of: str, annual_rate: str = "0.10", accou
     j = items.join(tax, "move_id", "left")
     total = F.col("debit")
     x = F.coalesce(F.col("tax"), F.lit(0))
-    principal = F.col("amount_remaining") * (total - x) / F.when(total != 0, total)
+    principal = share_of("amount_remaining", total - x, total)
     days = F.datediff(a, F.col("due_date"))
-    interest = F.round(principal * F.lit(annual_rate).cast("decimal(6,4)") * days / F.lit(365), 2)
+    # in cents and hundredths of a percent, so that all products are whole numbers
+    left, net, whole = ((c * 100).cast("decimal(18,0)") for c in (F.col("amount_remaining"), total - x, total))
+    yearly = left * net * (F.lit(annual_rate).cast("decimal(6,4)") * 10000).cast("decimal(6,0)")
+    interest = ratio(yearly * days, whole * 365 * 10000, 0, 0, 0) / 100
     out = j.select(
         "line_id", "partner_id", days.cast("int").alias("days"),
-        F.round(principal, 2).cast(MONEY).alias("principal"), interest.cast(MONEY).alias("interest"),
+        principal.alias("principal"), interest.cast(MONEY).alias("interest"),
     )
     return out.filter(F.col("interest") != 0)
 

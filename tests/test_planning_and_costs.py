@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 from tessera.functions.decimals import ratio
-from tessera.operators import bank, masterdata, orders, pricing, stock
+from tessera.operators import bank, ledger, masterdata, orders, pricing, stock
 from tessera.operators.costing import running_average
 from tessera.sources.published import current
 
@@ -164,3 +164,16 @@ def test_a_second_import_changes_nothing(spark):
     again = masterdata.publish_import(current(spark, name), records, name)
     assert sorted(r["action"] for r in again.collect()) == ["refused", "refused", "unchanged", "unchanged", "unchanged"]
     assert {r["partner_id"]: (r["name"], r["city"], r["parent_id"]) for r in current(spark, name).collect()} == table
+
+
+def test_interest_on_old_and_large_invoices(spark):
+    rows = [(1, "1234.56", "1000.01", "166.67", dt.date(1980, 1, 1)), (2, "98765432109.87", "98765432109.87", "0", dt.date(2024, 12, 1)), (3, "10", "0.07", "1.11", dt.date(2024, 7, 3)), (4, "5", "5", "0", dt.date(2024, 12, 31))]
+    lines = [(i, i, "accounted", "411000", "SAL", 9, due, Decimal(total), Decimal(0), Decimal(left)) for i, total, left, _, due in rows]
+    lines += [(10 + i, i, "accounted", "445710", "SAL", None, None, Decimal(0), Decimal(tax), Decimal(0)) for i, _, _, tax, _ in rows]
+    table = spark.createDataFrame(lines, "line_id long, move_id long, status string, account string, journal string, partner_id long, due_date date, debit decimal(20,2), credit decimal(20,2), amount_remaining decimal(20,2)")
+    found = {r["line_id"]: (r["principal"], r["interest"]) for r in ledger.late_interest(table, "2025-01-01").collect()}
+    expected = {}
+    for i, total, left, tax, due in rows:
+        principal = Fraction(left) * (Fraction(total) - Fraction(tax)) / Fraction(total)
+        expected[i] = _half_up(principal, 2), _half_up(principal / 10 * (dt.date(2025, 1, 1) - due).days / 365, 2)
+    assert found == {i: x for i, x in expected.items() if x[1]}
