@@ -55,6 +55,17 @@ def line_ex_tax(quantity: Column | None = None) -> Column:
     return (drop_digits(line_units(quantity), AMOUNT_PLACES - 2) / 100).cast(MONEY)
 
 
+def not_invoiced() -> Column:
+    """The line's quantity still to be invoiced."""
+    return F.col("qty") - F.coalesce(F.col("invoiced_qty"), F.lit(0))
+
+
+def uninvoiced_in_tax() -> Column:
+    """round_half_up(quantity still to be invoiced x net price x (1 + tax rate), 2)."""
+    units = line_units(not_invoiced()) * (10000 + F.col("tax_rate") * 10000).cast("decimal(10,0)")
+    return (drop_digits(units, AMOUNT_PLACES + 2) / 100).cast(MONEY)
+
+
 def normal_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
     """Product lines without repeats, of those that meet ``where``."""
     normal = F.col("line_type") == "normal"
@@ -323,10 +334,8 @@ def credit_exposure(ledger_lines: DataFrame, order_lines: DataFrame, partners: D
         F.sum(F.when(F.col("status").isin("accounted", "daybook"), F.col("debit") - F.col("credit")).otherwise(0)).alias("balance"),
         F.sum(F.when((F.col("journal") == "BNK") & (F.col("status") == "draft"), F.col("credit")).otherwise(0)).alias("unposted"),
     )
-    ol = normal_lines(order_lines, (F.col("order_kind") == "sale") & (F.col("status") == "confirmed") & (F.col("qty") > F.coalesce(F.col("invoiced_qty"), F.lit(0)))
-    )
-    open_amt = (drop_digits(line_units(F.col("qty") - F.coalesce(F.col("invoiced_qty"), F.lit(0))) * (10000 + F.col("tax_rate") * 10000).cast("decimal(10,0)"), AMOUNT_PLACES + 2) / 100).cast(MONEY)
-    orders = ol.groupBy("partner_id", "company").agg(F.sum(open_amt).alias("uninvoiced"))
+    ol = normal_lines(order_lines, (F.col("order_kind") == "sale") & (F.col("status") == "confirmed") & (not_invoiced() > 0))
+    orders = ol.groupBy("partner_id", "company").agg(F.sum(uninvoiced_in_tax()).alias("uninvoiced"))
     customers = partners.filter(F.col("is_customer")).select("partner_id", "credit_limit")
     j = led.join(orders, ["partner_id", "company"], "full").join(customers, "partner_id", "inner")
     bal, uninv, unp = (F.coalesce(F.col(c), F.lit(0)) for c in ["balance", "uninvoiced", "unposted"])
@@ -382,3 +391,62 @@ def merge_documents(lines: DataFrame, statuses: Sequence[str] = ("draft", "confi
     return found.select("merged_order_id", "order_id", "order_number", *same, "line_count", "order_count", "conflicts", (F.size("conflicts") == 0).alias("mergeable"))
 
 
+def in_company_currency(amount: str | Column) -> Column:
+    """``amount`` at the row's ``rate``, rounded half-up to cents from the exact product."""
+    return F.round((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(19,2)") * F.col("rate"), 2).cast(MONEY)
+
+
+def open_orders(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Confirmed orders still to be invoiced: (order_id, order_kind, company, currency, condition, uninvoiced, rate, total).
+
+    uninvoiced includes tax; total is the same in company currency at the rate
+    of the order date, null where there is no rate.  condition is the payment
+    condition of the first line that has one.
+    """
+    dl = distinct_order_lines(lines, F.col("status") == "confirmed")
+    waits = (F.col("line_type") == "normal") & (not_invoiced() > 0)
+    condition = F.nullif(F.trim("payment_condition"), F.lit(""))
+    orders = dl.groupBy("order_id").agg(
+        *[F.max(c).alias(c) for c in ("order_kind", "company", "currency", "order_date")],
+        F.min_by(condition, F.when(condition.isNotNull(), F.col("sequence"))).alias("condition"),
+        F.sum(F.when(waits, uninvoiced_in_tax())).alias("uninvoiced"),
+    ).filter("uninvoiced is not null")
+    rated = rate_to_company(orders, rates, F.col("currency"), F.col("order_date"))
+    return rated.select("order_id", "order_kind", "company", "currency", "condition", F.col("uninvoiced").cast(MONEY).alias("uninvoiced"), "rate", in_company_currency("uninvoiced").alias("total"))
+
+
+def order_accruals(lines: DataFrame, rates: DataFrame, as_of: str) -> DataFrame:
+    """The accruals of orders dated by ``as_of``, with company, currency, rate and ``amount`` in company currency (null without a rate)."""
+    headers = lines.groupBy("order_id").agg(*[F.max(c).alias(c) for c in ("company", "currency", "order_date")])
+    due = accrue_uninvoiced(lines).join(headers.filter(F.col("order_date") <= F.lit(as_of).cast("date")), "order_id")
+    rated = rate_to_company(due, rates, F.col("currency"), F.col("order_date"))
+    return rated.select("order_id", "sequence", "order_kind", "company", "currency", "accrual", "rate", in_company_currency("accrual").alias("amount"))
+
+
+def delivery_states(lines: DataFrame, moves: DataFrame, products: DataFrame) -> DataFrame:
+    """What the realized moves delivered or received of every order and storable product, with the states that follow.
+
+    Returned goods count against the deliveries.  Products are a fixed
+    dimension; an order has at most one row for each, so its window is small.
+    """
+    ordered = normal_lines(lines, F.col("status").isin("confirmed", "completed") & (F.col("qty") != 0))
+    storable = products.filter(F.col("product_type") == "storable").select("product")
+    ordered = ordered.join(F.broadcast(storable), "product", "left_semi").groupBy("order_id", "product").agg(
+        F.max("order_kind").alias("order_kind"), F.sum("qty").cast(QTY).alias("ordered_qty"),
+        F.sum(F.coalesce("delivered_qty", F.lit(0))).cast(QTY).alias("recorded_qty"),
+    )
+
+    def net(into: str, out_of: str, place: str) -> Column:
+        return F.sum(F.when(F.col(into) == place, F.col("qty")).otherwise(0) - F.when(F.col(out_of) == place, F.col("qty")).otherwise(0))
+
+    realized = moves.filter((F.col("status") == "realized") & F.col("order_id").isNotNull()).dropDuplicates(["line_id"])
+    moved = realized.groupBy("order_id", "product").agg(
+        net("to_location", "from_location", "CUSTOMERS").alias("delivered"), net("from_location", "to_location", "SUPPLIERS").alias("received")
+    )
+    both = ordered.join(moved, ["order_id", "product"], "left")
+    both = both.withColumn("moved_qty", F.coalesce(F.when(F.col("order_kind") == "sale", F.col("delivered")).otherwise(F.col("received")), F.lit(0)).cast(QTY))
+    state = F.when(F.col("moved_qty") == 0, "none").when(F.col("moved_qty") < F.col("ordered_qty"), "partial").otherwise("full")
+    both = both.withColumn("product_state", state)
+    order = Window.partitionBy("order_id")
+    alike = F.min("product_state").over(order) == F.max("product_state").over(order)
+    return both.select("order_id", "product", "ordered_qty", "recorded_qty", "moved_qty", "product_state", F.when(alike, F.col("product_state")).otherwise("partial").alias("order_state"))
