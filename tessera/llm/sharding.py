@@ -2,8 +2,9 @@
 
 Records are ordered by a hash of their group, a size-weighted sample of those
 hashes gives quantile boundaries, and the ranges between them are measured
-exactly and dealt to the shards.  A range that a single large group overfills
-is subdivided, so that no task and no shard takes it whole.
+exactly and dealt to the shards.  Overfull ranges are subdivided, so that no
+task takes one whole.  A group of more than half a shard has a range of its own,
+whose parts may go to different shards.
 """
 
 from __future__ import annotations
@@ -26,19 +27,14 @@ def _hash_unit(*cols: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 12) / F.lit(float(1 << 52))
 
 
-def _deal(ranges: list, n_shards: int) -> list[tuple]:
+def _deal(ranges: list, n_shards: int, divided: int) -> list[tuple]:
     """Shard and first slot of every (range, part), the heaviest unit first to the lightest shard.
 
-    The parts of a range stay together unless the range exceeds half a fair share.
+    The parts of a range stay together, except from the range ``divided`` on.
     """
-    total = sum(r["bytes"] for r in ranges)
     units: dict[tuple, list] = {}
-    whole: dict[int, int] = {}
     for r in ranges:
-        whole[r["_range"]] = whole.get(r["_range"], 0) + r["bytes"]
-    for r in ranges:
-        alone = whole[r["_range"]] * 2 * n_shards > total
-        units.setdefault((r["_range"], r["_part"] if alone else -1), []).append(r)
+        units.setdefault((r["_range"], r["_part"] if r["_range"] >= divided else -1), []).append(r)
     order = sorted(units.items(), key=lambda u: (-sum(r["bytes"] for r in u[1]), u[0]))
     load = [(0, shard) for shard in range(n_shards)]
     slots = [0] * n_shards
@@ -58,7 +54,7 @@ def shard_by_size(df: DataFrame, size: str, group: str, member: str, n_shards: i
 
     The shards' sums of ``size`` (whole numbers of at least 1) are near equal.
     Rows with equal ``group`` share a shard, unless together they take more
-    than half a shard; those are divided by ``member``.  Nulls are ordinary
+    than half a shard; only those are divided, by ``member``.  Nulls are ordinary
     values of ``group`` and ``member``; an empty table gives an empty result;
     columns named shard or slot are replaced.  Rows that repeat exactly in
     group and member cannot be told apart and stay together.
@@ -80,11 +76,21 @@ def shard_by_size(df: DataFrame, size: str, group: str, member: str, n_shards: i
 
     target = max(1, total // n_ranges)
     measures = [F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows")]
-    over = [(r["_range"], -(-r["bytes"] // target)) for r in ranged.groupBy("_range").agg(*measures).filter(F.col("bytes") > 2 * target).collect()]
-    cuts = F.broadcast(spark.createDataFrame(over, "_range int, _cuts long"))
+    over = {r["_range"]: r["bytes"] for r in ranged.groupBy("_range").agg(*measures).filter(F.col("bytes") > 2 * target).collect()}
+    half = total / (2 * n_shards)
+    crowded = [r for r, held in over.items() if held > half]
+    groups = ranged.filter(F.col("_range").isin(crowded)).groupBy("_range", "_key").agg(F.sum(size).alias("bytes")).filter(F.col("bytes") > half)
+    own = []  # groups of over half a shard, of which there are less than 2 * n_shards
+    for g in sorted(groups.collect() if crowded else [], key=lambda g: g["_key"]):
+        own.append((g["_key"], len(splits) + len(own)))
+        over[g["_range"]] -= g["bytes"]
+        over[own[-1][1]] = g["bytes"]
+    ranged = ranged.join(F.broadcast(spark.createDataFrame(own, "_key double, _own int")), "_key", "left")
+    ranged = ranged.withColumn("_range", F.coalesce("_own", "_range")).drop("_own")
+    cuts = F.broadcast(spark.createDataFrame([(r, -(-held // target)) for r, held in over.items() if held > 2 * target], "_range int, _cuts long"))
     ranged = ranged.join(cuts, "_range", "left").withColumn("_part", F.floor(F.col("_tie") * F.coalesce("_cuts", F.lit(1))))
     measured = ranged.groupBy("_range", "_part").agg(*measures).collect()
-    dealt = F.broadcast(spark.createDataFrame(_deal(measured, n_shards), "_range int, _part long, shard int, _first long"))
+    dealt = F.broadcast(spark.createDataFrame(_deal(measured, n_shards, len(splits)), "_range int, _part long, shard int, _first long"))
     within = Window.partitionBy("_range", "_part").orderBy("_key", "_tie")
     placed = ranged.join(dealt, ["_range", "_part"]).withColumn("slot", F.col("_first") + F.row_number().over(within) - 1)
     return placed.drop("_key", "_tie", "_range", "_cuts", "_part", "_first")

@@ -42,6 +42,12 @@ def test_shards_are_even_and_gapless(spark, docs, tmp_path):
     even = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'one hot text', concat('text ', id)) text")
     sizes = sharding.shard_documents(even, 8).groupby("shard").sum("size").toPandas()["sum(size)"]
     assert len(sizes) == 8 and sizes.max() < 1.02 * sizes.min()
+    pairs = spark.range(20000).selectExpr("id doc_id", "if(id % 5 < 2, 'one hot text', concat('text ', id div 5)) text")
+    found = sharding.shard_documents(pairs, 8).toPandas()
+    homes = found.groupby("text_crc32")["shard"].nunique()
+    assert (homes > 1).sum() == 1 and len(homes) == 4001  # only the hot text is divided
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.02 * sizes.min()
     assert sharding.shard_documents(_empty(spark)).count() == 0
     sharding.write_shards(docs, str(tmp_path / "shards"), 2)
     assert spark.read.parquet(str(tmp_path / "shards")).select("doc.*").columns == docs.columns
