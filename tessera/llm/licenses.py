@@ -1,9 +1,10 @@
 """Licence notices in documents, by a positional index of rare template words.
 
 Each template is indexed by its rarest words in the corpus and their positions.
-A document's occurrences of those words vote for the place where a template
-would start; a template is found where enough of them agree and its key phrase
-stands in the text.  All of it is DataFrame expressions, joins and aggregates.
+The indexed words that a document holds choose its candidate templates, and
+their occurrences vote for the place where a template would start.  A template
+is found where enough of them agree and its key phrase stands in the text.  All
+of it is DataFrame expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -96,8 +97,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     looked_up = F.array(*[F.lit(w) for w in sorted({w for _, w, _, _ in index})])
     label = F.lit(None).cast("string")
-    joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    keys = F.array(*[F.when(F.contains("joined", F.lit(f" {phrase} ")), F.lit(i)) for i, (_, _, phrase) in enumerate(TEMPLATES)])
+
+    def held(i: int) -> Column:
+        """The share of template i's weight whose words the document has, wherever they stand."""
+        return sum((F.when(F.array_contains("rare", w), weight).otherwise(0.0) for t, w, _, weight in index if t == i), F.lit(1e-9))
+
+    chosen = F.array_compact(F.array(*[F.when(held(i) >= AGREE, F.lit(i)) for i in range(len(TEMPLATES))]))
+    phrases = F.array(*[F.lit(f" {phrase} ") for _, _, phrase in TEMPLATES])
+    joined = F.when(F.size("chosen") > 0, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
+    verified = F.filter("chosen", lambda i: F.contains("joined", F.get(phrases, i)))
 
     def family(i: Column) -> Column:
         found = label
@@ -108,9 +116,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<at: int, label: string>>")
     places = F.transform("words", lambda w, i: F.struct(i.alias("at"), family(i).alias("label")))
     base = F.when(F.array_contains("words", "license"), F.filter(places, lambda p: p["label"].isNotNull())).otherwise(none)
-    verified = F.array_compact(keys)
     hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda h: F.array_contains(looked_up, h["word"]))
-    marked = words.withColumn("joined", joined).select("doc_id", "text_key", "words", base.alias("base"), verified.alias("verified"))
+    candidates = words.withColumn("rare", F.array_intersect("words", looked_up)).withColumn("chosen", chosen).withColumn("joined", joined)
+    marked = candidates.select("doc_id", "text_key", "words", base.alias("base"), verified.alias("verified"))
     thin = marked.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), "base", "verified", F.when(F.size("verified") > 0, hits).alias("hits"))
     thin = cut_lineage(thin)
 
