@@ -21,8 +21,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that earlier ones have; n_chars follows the text."""
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The documents without the runs of lines that earlier ones have; n_chars follows the text.
+
+    A document that only repeats earlier ones has nothing left, and goes.
+    """
+    rest = line_dedup.remove_repeated_lines(docs).filter((F.col("lines_removed") == 0) | F.col("text").rlike("\\S"))
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
