@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tessera.operators import retrieval
 from tessera.operators.hierarchy import hierarchy_closure
 from tessera.operators.intervals import find_overlaps
 from tessera.operators.ranking import global_row_number, keyed_running
@@ -87,3 +89,15 @@ def test_overlaps_flag_repeats_and_reversed(spark):
     out = find_overlaps(df, [F.upper(F.trim("from_currency")), F.upper(F.trim("to_currency"))], "valid_from", "valid_to").collect()
     reasons = sorted((r["from_currency"], str(r["valid_from"]), r["reason"]) for r in out)
     assert reasons == [("USD", "2024-01-01", "overlaps"), ("USD", "2024-01-01", "overlaps"), ("USD", "2024-05-01", "reversed")]
+
+
+def test_chunks_of_a_large_batch_leave_in_pieces():
+    text = "\n".join(f"line {i} of a long report on rivers" for i in range(1000))  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(200), None], "_row": range(201), "text": [text] * 199 + [None, text]})
+    pieces = list(retrieval._chunker(1400, 4, [])(iter([batch])))
+    assert len(pieces) > 5
+    assert all(sum(map(len, piece.column("text").to_pylist())) < retrieval.PIECE_CHARS + 1500 for piece in pieces)
+    found = [row for piece in pieces for row in piece.to_pylist()]
+    one = [row for row in found if row["_row"] == 0]
+    assert found == [row | {"doc_id": doc, "_row": n} for n, doc in enumerate([*range(200), None]) if n != 199 for row in one]
+    assert (one[0]["start_line"], one[-1]["end_line"]) == (1, 1000)
