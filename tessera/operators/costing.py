@@ -21,6 +21,7 @@ from tessera.session import cut_lineage
 
 STEP = Decimal("0.0001")
 ZERO = Decimal(0)
+TOO_LARGE = Decimal(10) ** 16  # no average in the result can be as large
 State = tuple[str | None, Decimal, Decimal]  # product, its stock and average after a row
 ENDS = "part int, product string, one_product boolean, moved decimal(30,4), qty decimal(30,4), avg decimal(20,4)"
 AVERAGES = "product string, line_id bigint, date date, qty_after decimal(20,4), avg_after decimal(20,4)"
@@ -49,6 +50,8 @@ def _ends(starts: dict[int, State] | None) -> Callable[[Iterator[pa.RecordBatch]
                         product, qty, avg, moved, one = p, ZERO, ZERO, ZERO, not seen
                     seen = True
                     qty, avg = _after(qty, avg, change, price)
+                    if abs(avg) >= TOO_LARGE:  # from an assumed start, stock can hover below zero and the average grow without bound
+                        avg = ZERO
                     moved += change
         if seen:
             yield pa.RecordBatch.from_pylist([{"part": part, "product": product, "one_product": one, "moved": moved, "qty": qty, "avg": avg}], schema=_schema(ENDS))

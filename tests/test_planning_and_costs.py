@@ -50,6 +50,22 @@ def test_average_of_a_product_spread_over_partitions(spark):
     assert sorted((r["line_id"], r["qty_after"], r["avg_after"]) for r in found.collect()) == expected
 
 
+def test_average_when_a_partition_alone_would_sell_what_it_never_had(spark):
+    rows, expected, qty, avg = [], [], Decimal(0), Decimal(0)
+    for i in range(3200):  # each receipt is one short of the issue before it
+        change = Decimal(10000) if i == 0 else Decimal(-100) if i % 2 else Decimal(99)
+        price = None if i % 2 else Decimal(i % 7 + 1)
+        if price:
+            avg = _half_up((Fraction(avg) * Fraction(qty) + Fraction(price) * Fraction(change)) / Fraction(qty + change), 4)
+        qty += change
+        rows.append(("a", i, DAY + dt.timedelta(days=i), change, price))
+        expected.append((i, qty, avg))
+    table = spark.createDataFrame(rows, "product string, line_id long, date date, delta decimal(20,4), price decimal(20,4)")
+    found = running_average(table)
+    assert found.rdd.getNumPartitions() > 3
+    assert sorted((r["line_id"], r["qty_after"], r["avg_after"]) for r in found.collect()) == expected
+
+
 def test_weighted_price_is_rounded_from_the_exact_mean(spark):
     rows = [(i, "realized", "SUPPLIERS", "WH1/STOCK", p, Decimal(q), Decimal(u)) for i, (p, q, u) in enumerate([("a", 503, "1.2345"), ("a", 497, "1.2346"), ("b", 200000000, "9999.9999"), ("c", 0, "5")])]
     table = spark.createDataFrame(rows, "line_id long, status string, from_location string, to_location string, product string, qty decimal(20,4), unit_price decimal(20,4)")
